@@ -36,7 +36,8 @@ def remove_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word")
     cannot multiply rows. Spark broadcasts the list when its size is known to be small
     and shuffles both sides otherwise.
     """
-    return words.join(stopwords.select(F.col("word").alias(col)), on=col, how="left_anti")
+    kept = words.join(stopwords.select(F.col("word").alias(col)), on=col, how="left_anti")
+    return kept.select(*words.columns)
 
 
 def title_words(titles: DataFrame, delimiters: str, stopwords: DataFrame | None = None,

@@ -261,7 +261,7 @@ def league_unlinked_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GOOD_LINES_CTE = """
 WITH uniq AS (SELECT * FROM link_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1),
-tok AS (
+ltok AS (
   SELECT *, list_filter(list_transform(regexp_extract_all(line, '[^: ]+'),
                         lambda t: regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
                         lambda t: t <> '') AS toks
@@ -271,7 +271,7 @@ judged AS (
                  WHEN list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '[0-9]+')
                                     AND try_cast(t AS BIGINT) IS NOT NULL)) THEN 'good'
                  ELSE 'bad_token' END AS status
-  FROM tok),
+  FROM ltok),
 good AS (
   SELECT line_id, toks[1]::BIGINT AS src, list_transform(toks[2:], lambda t: t::BIGINT) AS dsts,
          file_name, line_no, crawled_at, loaded_at

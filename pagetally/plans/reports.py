@@ -136,3 +136,44 @@ def graded_run_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The graded run with default parameters, written to a fresh folder under the
     session's checkpoint root."""
     return graded_run(spark, tables_dir, scratch_path(spark, "graded_run"))
+
+
+# --- Reference SQL (DuckDB) for the default parameters -------------------------------------
+
+def _report_sql() -> str:
+    from pagetally.plans.links import GOOD_LINES_CTE
+    from pagetally.plans.titles import WORDS_CTE
+    return WORDS_CTE.rstrip() + ",\n" + GOOD_LINES_CTE.strip().removeprefix("WITH ") + """,
+top_words AS (SELECT word, cnt FROM counts ORDER BY cnt DESC, word DESC LIMIT 10),
+tsum AS (SELECT count(*) AS k, sum(cnt) AS s, min(cnt) AS mn, max(cnt) AS mx FROM top_words),
+tvar AS (SELECT k, s, mn, mx, s // k AS m,
+                (SELECT sum((cnt - s // k)::HUGEINT * (cnt - s // k)) FROM top_words) // k AS v
+         FROM tsum WHERE k > 0),
+stats AS (SELECT unnest(['Mean', 'Sum', 'Min', 'Max', 'Var']) AS stat, unnest([m, s, mn, mx, v])::BIGINT AS value
+          FROM tvar),
+top_pages AS (SELECT page_id, cnt FROM indeg ORDER BY cnt DESC, page_id DESC LIMIT 10),
+league AS (SELECT page_id, (rank() OVER (ORDER BY cnt) - 1)::BIGINT AS league_rank
+           FROM member_counts WHERE league_id = 1),
+results AS (
+  SELECT 'title_count' AS job, word || chr(9) || cnt AS line,
+         row_number() OVER (ORDER BY cnt DESC, word DESC) AS pos FROM counts
+  UNION ALL SELECT 'top_titles', word || chr(9) || cnt, row_number() OVER (ORDER BY cnt DESC, word DESC) FROM top_words
+  UNION ALL SELECT 'top_title_statistics', stat || chr(9) || value, row_number() OVER (ORDER BY stat) FROM stats
+  UNION ALL SELECT 'orphan_pages', page_id::VARCHAR, row_number() OVER (ORDER BY page_id) FROM indeg WHERE cnt = 0
+  UNION ALL SELECT 'top_popular_links', page_id || chr(9) || cnt,
+                   row_number() OVER (ORDER BY cnt DESC, page_id::VARCHAR DESC) FROM top_pages
+  UNION ALL SELECT 'popularity_league', page_id || chr(9) || league_rank,
+                   row_number() OVER (ORDER BY league_rank DESC, page_id::VARCHAR DESC) FROM league),
+heads AS (SELECT job, pos::INTEGER AS pos, line FROM results WHERE pos <= 100),
+digests AS (SELECT job, md5(string_agg(line || chr(10), '' ORDER BY pos)) AS digest FROM heads GROUP BY job),
+sizes AS (SELECT job, count(*)::BIGINT AS rows FROM results GROUP BY job),
+jobs AS (SELECT unnest(['title_count', 'top_titles', 'top_title_statistics', 'orphan_pages',
+                        'top_popular_links', 'popularity_league']) AS job)
+"""
+
+
+REPORT_HEAD_SQL = _report_sql() + "SELECT job, pos, line FROM heads"
+REPORT_DIGEST_SQL = _report_sql() + "SELECT job, digest FROM digests"
+GRADED_RUN_SQL = _report_sql() + (
+    "SELECT j.job, coalesce(s.rows, 0)::BIGINT AS rows, d.digest FROM jobs j "
+    "LEFT JOIN sizes s ON j.job = s.job LEFT JOIN digests d ON j.job = d.job")
