@@ -27,7 +27,7 @@ def split_at(text: Column | str, chars: str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     if chars == "":
-        return F.when(text == "", F.array().cast("array<string>")).otherwise(F.array(text))
+        return F.when(F.length(text) > 0, F.array(text)).otherwise(F.array().cast("array<string>"))
     return F.regexp_extract_all(text, F.lit(delimiter_class(chars)), 0)
 
 
