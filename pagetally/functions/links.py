@@ -1,4 +1,21 @@
-"""Link lines: ``"src: dst dst ..."`` parsed into ids, with a verdict per line."""
+"""Link lines: ``"src: dst dst ..."`` parsed into ids, with a verdict per line.
+
+A token is a maximal run of characters other than colon and space, trimmed of
+U+0000..U+0020; empty tokens are dropped. A line is good when every token is ASCII
+digits whose value fits a BIGINT (leading zeros allowed).
+
+Checking that token by token needs lambda functions, which Spark interprets row by row.
+The same verdict follows from three linear scans of the whole line, all compiled:
+
+* a line holding nothing but colons, spaces and U+0000..U+0020 has no token (``empty``);
+* a line is well formed when it is a sequence of colons, spaces, U+0000..U+001F and digit
+  runs, where no digit run is followed by control characters and then another digit (a
+  token such as ``1<TAB>2`` keeps its inner control after trimming). One anchored regex
+  with possessive quantifiers checks this in a single pass without backtracking;
+* in a well-formed line each token is controls, digits, controls, so the digit runs of
+  the line are exactly its tokens in order, and one cast of that array finds ids beyond
+  BIGINT.
+"""
 
 from __future__ import annotations
 
@@ -7,35 +24,42 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.text import trim_controls
 
-# A token is a maximal run of characters other than colon and space.
+GOOD, NULL_LINE, EMPTY_LINE, BAD_TOKEN = "good", "null", "empty", "bad_token"
+
+# A token as defined above, before trimming.
 LINK_TOKEN = "[^: ]+"
-# Only ASCII digits, anchored at the very end (``$`` would accept a trailing U+2028).
-ASCII_DIGITS = "^[0-9]+\\z"
+NO_TOKEN = "^[:\\x00-\\x20]*+\\z"
+WELL_FORMED = "^(?:[: \\x00-\\x1f]|[0-9]++(?![\\x00-\\x1f]*+[0-9]))*+\\z"
+DIGIT_RUN = "[0-9]+"
 
-GOOD, NULL_LINE, EMPTY_LINE, BAD_TOKEN = "good", "null", "empty", "bad_token"
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def link_tokens(line: Column | str) -> Column:
-    """Trimmed, non-empty tokens of a link line (NULL for a NULL line)."""
-    line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(line, F.lit(LINK_TOKEN), 0)
+    """Trimmed, non-empty tokens of a link line, as text (NULL for a NULL line)."""
+    raw = F.regexp_extract_all(_col(line), F.lit(LINK_TOKEN), 0)
     return F.filter(F.transform(raw, trim_controls), lambda tok: tok != "")
 
 
-def is_page_id(token: Column) -> Column:
-    """True when the token is ASCII digits whose value fits a BIGINT (leading zeros allowed)."""
-    return token.rlike(ASCII_DIGITS) & token.try_cast("bigint").isNotNull()
+def candidate_ids(line: Column | str) -> Column:
+    """The digit runs of the line cast to BIGINT (NULL where a run overflows).
 
+    Equal to the line's tokens as ids whenever the line passes ``well_formed``.
+    """
+    return F.regexp_extract_all(_col(line), F.lit(DIGIT_RUN), 0).try_cast("array<bigint>")
 
-def line_status(line: Column | str, tokens: Column) -> Column:
-    """One of ``good``, ``null``, ``empty`` or ``bad_token``."""
-    line = F.col(line) if isinstance(line, str) else line
-    return (F.when(line.isNull(), F.lit(NULL_LINE))
-            .when(F.size(tokens) == 0, F.lit(EMPTY_LINE))
-            .when(F.forall(tokens, is_page_id), F.lit(GOOD))
-            .otherwise(F.lit(BAD_TOKEN)))
 
+def well_formed(line: Column | str) -> Column:
+    """Every token is ASCII digits (range not yet checked)."""
+    return _col(line).rlike(WELL_FORMED)
 
-def token_ids(tokens: Column) -> Column:
-    """The tokens as BIGINT ids; only meaningful for good lines."""
-    return F.transform(tokens, lambda tok: tok.try_cast("bigint"))
+
+def line_status(line: Column | str, ids: Column) -> Column:
+    """One of ``good``, ``null``, ``empty`` or ``bad_token``; ``ids`` is ``candidate_ids(line)``."""
+    line = _col(line)
+    return (F.when(line.isNull(), F.lit(NULL_LINE))
+            .when(line.rlike(NO_TOKEN), F.lit(EMPTY_LINE))
+            .when(well_formed(line) & F.forall(ids, lambda i: i.isNotNull()), F.lit(GOOD))
+            .otherwise(F.lit(BAD_TOKEN)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions.links import GOOD, line_status, link_tokens, token_ids
+from pagetally.functions.links import GOOD, candidate_ids, line_status
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -15,15 +15,14 @@ def classify_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     Map-side only: no shuffle. ``keep`` columns are carried along.
     """
     keep = list(keep or [])
-    tokenized = lines.select(*keep, F.col(line_col), link_tokens(line_col).alias("_tokens"))
-    status = line_status(line_col, F.col("_tokens"))
-    ids = token_ids(F.col("_tokens"))
-    return (tokenized
-            .select(*keep, F.col(line_col), status.alias("status"), ids.alias("_ids"))
+    with_ids = lines.select(*keep, F.col(line_col), candidate_ids(line_col).alias("_ids"))
+    status = line_status(line_col, F.col("_ids"))
+    good = F.col("status") == GOOD
+    return (with_ids
+            .select(*keep, line_col, "_ids", status.alias("status"))
             .select(*keep, line_col, "status",
-                    F.when(F.col("status") == GOOD, F.get("_ids", 0)).alias("src"),
-                    F.when(F.col("status") == GOOD, F.slice("_ids", 2, F.greatest(F.size("_ids") - 1, F.lit(0))))
-                    .alias("dsts")))
+                    F.when(good, F.get("_ids", 0)).alias("src"),
+                    F.when(good, F.slice("_ids", 2, F.greatest(F.size("_ids") - 1, F.lit(0)))).alias("dsts")))
 
 
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
@@ -34,14 +33,17 @@ def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
 def parse_adjacency(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Good lines only, one row per distinct ``line_id``: ``line_id, src, dsts`` (+ ``keep``).
 
-    Lines are deduplicated first (one shuffle on ``line_id``), carrying only the columns
-    the caller needs, then parsed; bad, blank and NULL lines are dropped.
+    Re-delivered copies collapse first, in the one shuffle on ``line_id`` that exact
+    deduplication needs; parsing then runs in every shuffle partition, however few
+    files or row groups the input has. Good lines are kept by a generator rather than
+    a filter: a filter would be pushed below the parsing projection and evaluate the
+    line checks twice.
     """
     keep = [c for c in (keep or []) if c != "line_id"]
     unique = distinct_lines(lines.select("line_id", "line", *keep))
-    return (classify_lines(unique, keep=["line_id", *keep])
-            .where(F.col("status") == GOOD)
-            .select("line_id", "src", "dsts", *keep))
+    parsed = classify_lines(unique, keep=["line_id", *keep])
+    row = F.struct("line_id", "src", "dsts", *keep)
+    return parsed.select(F.inline(F.when(F.col("status") == GOOD, F.array(row))))
 
 
 def link_edges(adjacency: DataFrame, keep: list[str] | None = None) -> DataFrame:
