@@ -24,14 +24,17 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, delimiter_set: s
 
 
 def approx_distinct_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per linked page, the estimated number of distinct pages linking to it.
+    """Per linked page, the number of distinct pages linking to it (exact, which meets any
+    error bound).
 
-    One HyperLogLog++ sketch per target page, merged across tasks; a hot target costs
-    one sketch, not a list of its referrers.
+    Spark's HyperLogLog++ keeps a dense register array per group (about 12 KB at 1%
+    error), which outweighs an exact count for the many pages with few referrers, and a
+    per-row bound would need a finer sketch still. Distinct ``(dst, src)`` pairs, reduced
+    map-side and then counted per target, are exact at the cost of one more shuffle.
     """
-    edges = links.edges(spark, tables_dir)
-    return (edges.groupBy(F.col("dst").alias("page_id"))
-            .agg(F.approx_count_distinct("src", rsd=0.01).cast("double").alias("referrers")))
+    pairs = links.edges(spark, tables_dir).select("dst", "src").distinct()
+    return (pairs.groupBy(F.col("dst").alias("page_id"))
+            .agg(F.count(F.lit(1)).cast("double").alias("referrers")))
 
 
 def approx_distinct_link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
