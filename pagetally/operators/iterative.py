@@ -2,9 +2,10 @@
 
 Each round is a few joins and aggregations; a loop stops when a round changes nothing,
 which one small distributed aggregate tells the driver. Every round's working tables
-are checkpointed into the session's checkpoint folder: that cuts the lineage, so a lost
-executor recomputes at most one round, and plans that refer to the previous round twice
-do not grow from round to round.
+are written as Parquet tables under the session's checkpoint folder and read back: that
+cuts the lineage, so a lost executor recomputes at most one round, plans that refer to
+the previous round twice do not grow, and size estimates restart from the real file
+sizes instead of compounding from round to round.
 
 ``nodes`` has a ``page_id`` column; ``edges`` has ``src, dst`` and, where weights
 matter, ``links``.
@@ -15,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetally.session import checkpoint_root
+from pagetally.session import scratch_path
 
 def cut(df: DataFrame, round_no: int = 0) -> DataFrame:
-    """Materialise a round's table as a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a round's table in the shared checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, f"round-{round_no}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _any(df: DataFrame) -> bool:
@@ -150,7 +152,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     return ranks.select("page_id", "rank")
 
 
-def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_rounds: int = 500) -> DataFrame:
+def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """Hub and authority scores over distinct links: ``page_id, hub, authority``.
 
     authority(v) = sum of hub(u) over links u -> v and hub(u) = sum of authority(v) over
