@@ -15,19 +15,26 @@ def classify_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | N
     Map-side only: no shuffle. ``keep`` columns are carried along.
     """
     keep = list(keep or [])
-    with_ids = lines.select(*keep, F.col(line_col), candidate_ids(line_col).alias("_ids"))
-    status = line_status(line_col, F.col("_ids"))
     good = F.col("status") == GOOD
-    return (with_ids
-            .select(*keep, line_col, "_ids", status.alias("status"))
+    return (lines
+            .select(*keep, F.col(line_col), line_status(line_col).alias("status"),
+                    candidate_ids(line_col).alias("_ids"))
             .select(*keep, line_col, "status",
                     F.when(good, F.get("_ids", 0)).alias("src"),
                     F.when(good, F.slice("_ids", 2, F.greatest(F.size("_ids") - 1, F.lit(0)))).alias("dsts")))
 
 
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id: re-delivered copies of a line collapse into one."""
-    return lines.dropDuplicates([key])
+    """One row per line id: re-delivered copies of a line collapse into one.
+
+    Written as a grouping with ``any_value`` rather than ``dropDuplicates``: the two mean
+    the same, but Spark recognises two identical ``any_value`` sub-plans as one and
+    reuses their shuffle, which it does not do for the ``first`` that ``dropDuplicates``
+    becomes. Jobs that use the parsed lines twice (a rank joined back to its counts, a
+    report over several results) then parse them once.
+    """
+    others = [c for c in lines.columns if c != key]
+    return lines.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others])
 
 
 def parse_adjacency(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -98,3 +98,44 @@ def test_titles_joined_to_the_graph(spark, make_tables):
     assert sorted(rows(links.orphan_titles(spark, folder))) == [(1, None), (5, None), (6, None), (7, None)]
     assert dict(rows(links.title_coverage(spark, folder))) == {
         "graph_pages": 9, "titled": 1, "untitled": 8, "unlinked_titles": 1}
+
+
+def _verdict_by_tokens(line):
+    """Per-token verdict written plainly in Python, to check the compiled line scans."""
+    if line is None:
+        return ("null", None, None)
+    tokens = [t.strip("".join(chr(c) for c in range(0x21))) for t in line.replace(":", " ").split(" ")]
+    tokens = [t for t in tokens if t]
+    if not tokens:
+        return ("empty", None, None)
+    if not all(t.isascii() and t.isdigit() and int(t) <= 2 ** 63 - 1 for t in tokens):
+        return ("bad_token", None, None)
+    ids = [int(t) for t in tokens]
+    return ("good", ids[0], ids[1:])
+
+
+def test_line_verdict_matches_token_by_token_check(spark):
+    import random
+
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from pagetally.operators import graph
+
+    # Made-up lines around the BIGINT limit, with leading zeros, controls and signs.
+    edge = ["9223372036854775807: 1", "9223372036854775808: 1", "1: 09223372036854775807",
+            "1: 0009223372036854775808", "1: 10000000000000000000", "1: 99999999999999999999",
+            "1: 1922337203685477580", "1: 922337203685477580 7", "1:\t9223372036854775807\t",
+            "1: 9223372036854775807\x019", "1: 2\x01 3", ":::", " \t\r", "", "1:2:3", "-1: 2",
+            "1: ２", "1: 1e3", None]
+    rng = random.Random(7)
+    alphabet = ["1", "0", "9", "5", ":", " ", "\t", "\r", "\x00", "x", "+"]
+    rand = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(300)]
+    rand += [f"{rng.randint(0, 10 ** 20)}: {'0' * rng.randint(0, 3)}{rng.randint(0, 10 ** 20)}"
+             for _ in range(200)]
+    lines = edge + rand
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)],
+                               StructType([StructField("i", StringType()), StructField("line", StringType())]))
+    got = {int(r["i"]): (r["status"], r["src"], r["dsts"])
+           for r in graph.classify_lines(df, keep=["i"]).collect()}
+    for i, s in enumerate(lines):
+        assert got[i] == _verdict_by_tokens(s), repr(s)
