@@ -5,7 +5,12 @@ which one small distributed aggregate tells the driver. Every round's working ta
 are written as Parquet tables under the session's checkpoint folder and read back: that
 cuts the lineage, so a lost executor recomputes at most one round, plans that refer to
 the previous round twice do not grow, and size estimates restart from the real file
-sizes instead of compounding from round to round.
+sizes instead of compounding from round to round. A round computes what the stopping
+test needs (how many values changed, how far a value moved) next to the new values, and
+Spark collects those figures while it writes the table (an ``Observation``), so the test
+costs neither a join with the previous round nor a job of its own. A round's table is
+deleted as soon as a later round has replaced it, so a long run keeps about two rounds
+on the shared file system.
 
 ``nodes`` has a ``page_id`` column; ``edges`` has ``src, dst`` and, where weights
 matter, ``links``.
@@ -13,22 +18,56 @@ matter, ``links``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.session import scratch_path
 
-def cut(df: DataFrame, round_no: int = 0) -> DataFrame:
-    """Materialise a round's table in the shared checkpoint folder and read it back."""
-    path = scratch_path(df.sparkSession, f"round-{round_no}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+class RoundTables:
+    """The tables one run of an algorithm writes under the checkpoint folder.
+
+    ``cut`` writes a table and reads it back; ``observe`` does the same and also returns
+    aggregates over the written rows, gathered during the write; ``drop`` deletes the
+    tables behind the given DataFrames once nothing reads them any more. Only tables
+    written by this object are deleted; DataFrames it did not write are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = "round"):
+        self._spark = spark
+        self._name = name
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self._spark, f"{self._name}-{len(self._written)}")
+        df.write.parquet(path)
+        out = self._spark.read.parquet(path)
+        self._written.append((out, path))
+        return out
+
+    def observe(self, df: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+        watch = Observation()
+        out = self.cut(df.observe(watch, *[expr.alias(name) for name, expr in figures.items()]))
+        return out, Row(**watch.get)
+
+    def drop(self, *dfs: DataFrame) -> None:
+        for df in dfs:
+            for i, (out, path) in enumerate(self._written):
+                if out is df:
+                    jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                    jvm_path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+                    del self._written[i]
+                    break
 
 
 def _any(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
+def _count_true(flag: Column) -> Column:
+    return F.count(F.when(flag, F.lit(1)))
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Undirected simple graph as directed pairs ``(src, dst)`` both ways; loops dropped."""
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
@@ -39,46 +78,55 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def min_label_propagation(nodes: DataFrame, adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Each page's smallest label reachable along ``adjacency`` (``src -> dst``):
-    ``page_id, label``. Labels start as the page ids. Each round a page takes the smallest
-    label offered by its in-neighbours, then (pointer jumping) the label of that label's
-    page when the graph is symmetric."""
+    ``page_id, label``. Labels start as the page ids; each round a page takes the
+    smallest label offered by its in-neighbours."""
+    tables = RoundTables(nodes.sparkSession, "labels")
+    return _min_labels(nodes, adjacency, tables, max_rounds).select("page_id", "label")
+
+
+def _min_labels(nodes: DataFrame, adjacency: DataFrame, tables: RoundTables, max_rounds: int = 1000) -> DataFrame:
+    """``min_label_propagation`` as the last table ``tables`` wrote (or ``nodes`` labelled
+    by themselves when no round runs)."""
     labels = nodes.select("page_id", F.col("page_id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offered = (adjacency.join(labels.withColumnRenamed("page_id", "src"), on="src")
+    for _ in range(max_rounds):
+        offered = (adjacency.join(labels.select(F.col("page_id").alias("src"), "label"), on="src")
                    .groupBy(F.col("dst").alias("page_id")).agg(F.min("label").alias("_offer")))
-        new = (labels.join(offered, on="page_id", how="left")
-               .select("page_id", F.least("label", F.coalesce("_offer", "label")).alias("label")))
-        new = cut(new, round_no)
-        changed = _any(new.join(labels.withColumnRenamed("label", "_old"), on="page_id")
-                       .where(F.col("label") != F.col("_old")))
+        new, seen = tables.observe(
+            labels.select("page_id", "label").join(offered, on="page_id", how="left")
+            .select("page_id", F.least("label", F.coalesce("_offer", "label")).alias("label"),
+                    F.col("label").alias("_old")),
+            changed=_count_true(F.col("label") != F.col("_old")))
+        tables.drop(labels)
         labels = new
-        if not changed:
+        if not seen.changed:
             break
     return labels
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Weak components, each named by its smallest page id: ``page_id, component``."""
+    tables = RoundTables(nodes.sparkSession, "components")
     adj = undirected(edges).persist()
     labels = nodes.select("page_id", F.col("page_id").alias("component"))
-    for round_no in range(1, 1000):
-        offered = (adj.join(labels.withColumnRenamed("page_id", "src"), on="src")
+    for _ in range(1000):
+        offered = (adj.join(labels.select(F.col("page_id").alias("src"), "component"), on="src")
                    .groupBy(F.col("dst").alias("page_id")).agg(F.min("component").alias("_offer")))
-        stepped = (labels.join(offered, on="page_id", how="left")
-                   .select("page_id", F.least("component", F.coalesce("_offer", "component")).alias("component")))
+        stepped = (labels.select("page_id", "component").join(offered, on="page_id", how="left")
+                   .select("page_id", F.col("component").alias("_old"),
+                           F.least("component", F.coalesce("_offer", "component")).alias("component")))
         # Pointer jumping: adopt the label of the page named by the label.
         jumped = (stepped.alias("a")
                   .join(stepped.select(F.col("page_id").alias("_p"), F.col("component").alias("_c")),
                         F.col("a.component") == F.col("_p"), "left")
-                  .select("page_id", F.least("component", F.coalesce("_c", "component")).alias("component")))
-        jumped = cut(jumped, round_no)
-        changed = _any(jumped.join(labels.withColumnRenamed("component", "_old"), on="page_id")
-                       .where(F.col("component") != F.col("_old")))
+                  .select("page_id", F.least("component", F.coalesce("_c", "component")).alias("component"),
+                          "_old"))
+        jumped, seen = tables.observe(jumped, changed=_count_true(F.col("component") != F.col("_old")))
+        tables.drop(labels)
         labels = jumped
-        if not changed:
+        if not seen.changed:
             break
     adj.unpersist()
-    return labels
+    return labels.select("page_id", "component")
 
 
 def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> DataFrame:
@@ -88,19 +136,22 @@ def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> DataFr
     and keeps the pages not reached before (an anti join with the visited set).
     """
     spark = edges.sparkSession
+    tables = RoundTables(spark, "hops")
     e = edges.select("src", "dst").distinct().persist()
     visited = spark.createDataFrame([(origin, 0)], "page_id BIGINT, hops INT")
     frontier = visited
     for round_no in range(1, max_rounds + 1):
-        reached = (frontier.select(F.col("page_id").alias("src")).join(e, on="src")
-                   .select(F.col("dst").alias("page_id")).distinct()
-                   .join(visited, on="page_id", how="left_anti")
-                   .select("page_id", F.lit(round_no).cast("int").alias("hops")))
-        reached = cut(reached, round_no)
-        if not _any(reached):
+        reached, seen = tables.observe(frontier.select(F.col("page_id").alias("src")).join(e, on="src")
+                                       .select(F.col("dst").alias("page_id")).distinct()
+                                       .join(visited, on="page_id", how="left_anti")
+                                       .select("page_id", F.lit(round_no).cast("int").alias("hops")),
+                                       pages=F.count(F.lit(1)))
+        if not seen.pages:
+            tables.drop(reached, frontier)
             break
-        visited = cut(visited.unionByName(reached), round_no)
-        frontier = reached
+        grown = tables.cut(visited.unionByName(reached))
+        tables.drop(visited, frontier)
+        visited, frontier = grown, reached
     e.unpersist()
     return visited
 
@@ -123,30 +174,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     relative to itself (ranks below ``floor`` are compared absolutely); the remaining
     error is then about ``tol * d / (1 - d)``.
     """
+    tables = RoundTables(nodes.sparkSession, "ranks")
     n = nodes.count()
     p_edges = weighted_out_edges(edges).persist()
     sources = p_edges.select(F.col("src").alias("page_id")).distinct().withColumn("_out", F.lit(True))
     start = F.lit(1.0 / n) if origin is None else F.when(F.col("page_id") == origin, 1.0).otherwise(0.0)
-    ranks = (nodes.join(sources, on="page_id", how="left")
-             .select("page_id", F.coalesce("_out", F.lit(False)).alias("_out"), start.alias("rank")))
-    ranks = cut(ranks, 0)
-    dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    dangling_rank = F.sum(F.when(~F.col("_out"), F.col("rank")))
+    ranks, seen = tables.observe(nodes.join(sources, on="page_id", how="left")
+                                 .select("page_id", F.coalesce("_out", F.lit(False)).alias("_out"),
+                                         start.alias("rank")),
+                                 dangling=dangling_rank)
+    dangling = seen.dangling or 0.0
+    for _ in range(max_rounds):
         flow = (p_edges.join(ranks.select(F.col("page_id").alias("src"), "rank"), on="src")
                 .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         if origin is None:
             base = F.lit((1.0 - damping) / n + damping * dangling / n)
         else:
             base = F.when(F.col("page_id") == origin, F.lit(1.0 - damping + damping * dangling)).otherwise(0.0)
-        new = (ranks.select("page_id", "_out").join(flow, on="page_id", how="left")
-               .select("page_id", "_out", (base + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        new = cut(new, round_no)
+        rank = base + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
         moved = F.abs(F.col("rank") - F.col("_old")) / F.greatest(F.col("rank"), F.lit(floor))
-        stats = (new.join(ranks.select("page_id", F.col("rank").alias("_old")), on="page_id")
-                 .agg(F.max(moved).alias("moved"),
-                      F.sum(F.when(~F.col("_out"), F.col("rank"))).alias("dangling")).collect()[0])
-        ranks, dangling = new, stats["dangling"] or 0.0
-        if stats["moved"] is None or stats["moved"] <= tol:
+        new, seen = tables.observe(ranks.select("page_id", "_out", F.col("rank").alias("_old"))
+                                   .join(flow, on="page_id", how="left")
+                                   .select("page_id", "_out", rank.alias("rank"), "_old"),
+                                   moved=F.max(moved), dangling=dangling_rank)
+        tables.drop(ranks)
+        ranks, dangling = new, seen.dangling or 0.0
+        if seen.moved is None or seen.moved <= tol:
             break
     p_edges.unpersist()
     return ranks.select("page_id", "rank")
@@ -157,32 +211,40 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_rounds: int
 
     authority(v) = sum of hub(u) over links u -> v and hub(u) = sum of authority(v) over
     links u -> v, each scaled to unit Euclidean length per round, until both settle.
+    The unscaled sums are written first and their lengths read from those tables, so each
+    sum is computed once per round.
     """
+    tables = RoundTables(nodes.sparkSession, "hits")
     e = edges.select("src", "dst").distinct().persist()
     scores = nodes.select("page_id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority"))
-    for round_no in range(1, max_rounds + 1):
-        auth = (e.join(scores.select(F.col("page_id").alias("src"), "hub"), on="src")
-                .groupBy(F.col("dst").alias("page_id")).agg(F.sum("hub").alias("a")))
-        a_norm = auth.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).collect()[0][0] or 1.0
-        auth = cut(auth.select("page_id", (F.col("a") / F.lit(a_norm)).alias("a")), round_no)
-        hub = (e.join(auth.withColumnRenamed("page_id", "dst"), on="dst")
-               .groupBy(F.col("src").alias("page_id")).agg(F.sum("a").alias("h")))
-        h_norm = hub.agg(F.sqrt(F.sum(F.col("h") * F.col("h")))).collect()[0][0] or 1.0
-        new = (nodes.select("page_id")
-               .join(hub.select("page_id", (F.col("h") / F.lit(h_norm)).alias("hub")), on="page_id", how="left")
-               .join(auth.withColumnRenamed("a", "authority"), on="page_id", how="left")
-               .select("page_id", F.coalesce("hub", F.lit(0.0)).alias("hub"),
-                       F.coalesce("authority", F.lit(0.0)).alias("authority")))
-        new = cut(new, round_no)
-        delta = (new.join(scores.select("page_id", F.col("hub").alias("_h"), F.col("authority").alias("_a")),
-                          on="page_id")
-                 .agg(F.max(F.greatest(F.abs(F.col("hub") - F.col("_h")), F.abs(F.col("authority") - F.col("_a")))))
-                 .collect()[0][0])
+
+    def length(c: str) -> Column:
+        return F.sqrt(F.sum(F.col(c) * F.col(c)))
+
+    for _ in range(max_rounds):
+        auth, seen = tables.observe(e.join(scores.select(F.col("page_id").alias("src"), "hub"), on="src")
+                                    .groupBy(F.col("dst").alias("page_id")).agg(F.sum("hub").alias("a")),
+                                    length=length("a"))
+        a_norm = seen.length or 1.0
+        hub, seen = tables.observe(e.join(auth.select(F.col("page_id").alias("dst"),
+                                                      (F.col("a") / F.lit(a_norm)).alias("a")), on="dst")
+                                   .groupBy(F.col("src").alias("page_id")).agg(F.sum("a").alias("h")),
+                                   length=length("h"))
+        h_norm = seen.length or 1.0
+        moved = F.greatest(F.abs(F.col("hub") - F.col("_h")), F.abs(F.col("authority") - F.col("_a")))
+        new, seen = tables.observe(
+            scores.select("page_id", F.col("hub").alias("_h"), F.col("authority").alias("_a"))
+            .join(hub, on="page_id", how="left")
+            .join(auth, on="page_id", how="left")
+            .select("page_id", F.coalesce(F.col("h") / F.lit(h_norm), F.lit(0.0)).alias("hub"),
+                    F.coalesce(F.col("a") / F.lit(a_norm), F.lit(0.0)).alias("authority"), "_h", "_a"),
+            delta=F.max(moved))
+        tables.drop(scores, auth, hub)
         scores = new
-        if delta is None or delta <= tol:
+        if seen.delta is None or seen.delta <= tol:
             break
     e.unpersist()
-    return scores
+    return scores.select("page_id", "hub", "authority")
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
@@ -193,22 +255,23 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
     Labels are counted per (page, label) pair, so a page with many neighbours is one
     aggregation, never a list. Stops when no label changes, or after ``max_rounds``.
     """
+    tables = RoundTables(nodes.sparkSession, "communities")
     adj = undirected(edges).persist()
     labels = nodes.select("page_id", F.col("page_id").alias("community"))
-    for round_no in range(1, max_rounds + 1):
-        votes = (adj.join(labels.withColumnRenamed("page_id", "src"), on="src")
+    for _ in range(max_rounds):
+        votes = (adj.join(labels.select(F.col("page_id").alias("src"), "community"), on="src")
                  .groupBy(F.col("dst").alias("page_id"), "community").agg(F.count(F.lit(1)).alias("_n")))
         best = votes.groupBy("page_id").agg(F.max(F.struct("_n", (-F.col("community")).alias("_neg"))).alias("_b"))
-        new = (labels.join(best, on="page_id", how="left")
-               .select("page_id", F.coalesce(-F.col("_b._neg"), F.col("community")).alias("community")))
-        new = cut(new, round_no)
-        changed = _any(new.join(labels.withColumnRenamed("community", "_old"), on="page_id")
-                       .where(F.col("community") != F.col("_old")))
+        adopted = F.coalesce(-F.col("_b._neg"), F.col("community"))
+        new, seen = tables.observe(labels.select("page_id", "community").join(best, on="page_id", how="left")
+                                   .select("page_id", adopted.alias("community"), F.col("community").alias("_old")),
+                                   changed=_count_true(F.col("community") != F.col("_old")))
+        tables.drop(labels)
         labels = new
-        if not changed:
+        if not seen.changed:
             break
     adj.unpersist()
-    return labels
+    return labels.select("page_id", "community")
 
 
 # --- Cores and triangles -------------------------------------------------------------------
@@ -217,32 +280,32 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     """Core number of every page in the undirected simple graph: ``page_id, core``.
 
     Starting from the degrees, each round replaces a page's value by the h-index of its
-    neighbours' values (the largest h with at least h neighbours valued h or more); the
-    values only fall and settle at the core numbers. The h-index is computed from counts
-    per (page, value), with values capped at the page's own, so a page's work is bounded
-    by its value, not its degree.
+    neighbours' values (the largest h with at least h neighbours valued h or more),
+    capped at its own value; the values only fall and settle at the core numbers. The
+    h-index is computed from counts per (page, value), which map-side aggregation
+    shrinks before the shuffle, so a page with many neighbours sends at most one row per
+    distinct value from each task. Capping the result equals capping every neighbour's
+    value first, so the page's own value is needed only in the final join.
     """
+    tables = RoundTables(nodes.sparkSession, "cores")
     adj = undirected(edges).persist()
     degree = adj.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
-    core = (nodes.join(degree, on="page_id", how="left")
-            .select("page_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
-    core = cut(core, 0)
-    for round_no in range(1, max_rounds + 1):
-        offers = (adj.join(core.select(F.col("page_id").alias("dst"), F.col("core").alias("_v")), on="dst")
-                  .join(core.select(F.col("page_id").alias("src"), F.col("core").alias("_own")), on="src")
-                  .select(F.col("src").alias("page_id"), F.least("_v", "_own").alias("value"))
-                  .groupBy("page_id", "value").agg(F.count(F.lit(1)).alias("_n")))
+    core = tables.cut(nodes.join(degree, on="page_id", how="left")
+                      .select("page_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+    for _ in range(max_rounds):
+        offers = (adj.join(core.select(F.col("page_id").alias("dst"), F.col("core").alias("value")), on="dst")
+                  .groupBy(F.col("src").alias("page_id"), "value").agg(F.count(F.lit(1)).alias("_n")))
         at_least = F.sum("_n").over(Window.partitionBy("page_id").orderBy(F.col("value").desc())
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         h = (offers.select("page_id", "value", at_least.alias("_ge"))
              .groupBy("page_id").agg(F.max(F.least("value", "_ge")).alias("_h")))
-        new = (core.join(h, on="page_id", how="left")
-               .select("page_id", F.coalesce("_h", F.lit(0)).cast("bigint").alias("core")))
-        new = cut(new, round_no)
-        changed = _any(new.join(core.withColumnRenamed("core", "_old"), on="page_id")
-                       .where(F.col("core") != F.col("_old")))
+        value = F.least(F.coalesce("_h", F.lit(0)).cast("bigint"), F.col("core"))
+        new, seen = tables.observe(core.select("page_id", "core").join(h, on="page_id", how="left")
+                                   .select("page_id", value.alias("core"), F.col("core").alias("_old")),
+                                   changed=_count_true(F.col("core") != F.col("_old")))
+        tables.drop(core)
         core = new
-        if not changed:
+        if not seen.changed:
             break
     adj.unpersist()
     return core.select("page_id", F.col("core").cast("int"))
@@ -285,11 +348,16 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases
     of the smallest remaining page.
     """
     spark = nodes.sparkSession
-    remaining = cut(nodes.select("page_id").distinct(), 0)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    e = cut(e, 0)
+    tables = RoundTables(spark, "strong")
+    remaining = tables.cut(nodes.select("page_id").distinct())
+    e = tables.cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     done = spark.createDataFrame([], "page_id BIGINT, component BIGINT")
-    for phase in range(1, max_phases + 1):
+
+    def within(edges_now: DataFrame, pages: DataFrame) -> DataFrame:
+        return (edges_now.join(pages.select(F.col("page_id").alias("src")), on="src", how="left_semi")
+                .join(pages.select(F.col("page_id").alias("dst")), on="dst", how="left_semi"))
+
+    for _ in range(max_phases):
         if not _any(remaining):
             break
         # (1) Trimming.
@@ -297,37 +365,42 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases
             has_in = e.select(F.col("dst").alias("page_id")).distinct()
             has_out = e.select(F.col("src").alias("page_id")).distinct()
             keep = remaining.join(has_in, on="page_id", how="left_semi").join(has_out, on="page_id", how="left_semi")
-            trimmed = remaining.join(keep, on="page_id", how="left_anti")
-            trimmed = cut(trimmed)
+            trimmed = tables.cut(remaining.join(keep, on="page_id", how="left_anti"))
             if not _any(trimmed):
+                tables.drop(trimmed)
                 break
-            done = cut(done.unionByName(trimmed.select("page_id", F.col("page_id").alias("component"))), phase)
-            remaining = cut(keep, 0)
-            e = cut(e.join(remaining.select(F.col("page_id").alias("src")), on="src", how="left_semi")
-                     .join(remaining.select(F.col("page_id").alias("dst")), on="dst", how="left_semi"), 0)
+            grown = tables.cut(done.unionByName(trimmed.select("page_id", F.col("page_id").alias("component"))))
+            kept = tables.cut(keep)
+            kept_edges = tables.cut(within(e, kept))
+            tables.drop(done, trimmed, remaining, e)
+            done, remaining, e = grown, kept, kept_edges
         if not _any(remaining):
             break
         # (2) Forward colouring.
-        colours = min_label_propagation(remaining, e)
+        colour_table = _min_labels(remaining, e, tables)
+        colours = colour_table.select("page_id", "label")
         # (3) Backward reach from each colour's root, within the colour.
         same = (e.join(colours.select(F.col("page_id").alias("src"), F.col("label").alias("_cs")), on="src")
                 .join(colours.select(F.col("page_id").alias("dst"), F.col("label").alias("_cd")), on="dst")
                 .where(F.col("_cs") == F.col("_cd")).select("src", "dst", F.col("_cs").alias("label"))).persist()
         reached = colours.where(F.col("page_id") == F.col("label"))
         frontier = reached
-        for round_no in range(1, 100_000):
-            back = (same.join(frontier.select(F.col("page_id").alias("dst"), "label"), on=["dst", "label"])
-                    .select(F.col("src").alias("page_id"), "label").distinct()
-                    .join(reached, on="page_id", how="left_anti"))
-            back = cut(back, round_no)
+        for _ in range(100_000):
+            back = tables.cut(same.join(frontier.select(F.col("page_id").alias("dst"), "label"), on=["dst", "label"])
+                              .select(F.col("src").alias("page_id"), "label").distinct()
+                              .join(reached, on="page_id", how="left_anti"))
             if not _any(back):
+                tables.drop(back, frontier)
                 break
-            reached = cut(reached.unionByName(back), round_no)
-            frontier = back
+            grown = tables.cut(reached.unionByName(back))
+            tables.drop(reached, frontier)
+            reached, frontier = grown, back
         settled = reached.select("page_id", F.col("label").alias("component"))
-        done = cut(done.unionByName(settled), phase)
-        remaining = cut(remaining.join(settled, on="page_id", how="left_anti"), 0)
-        e = cut(e.join(remaining.select(F.col("page_id").alias("src")), on="src", how="left_semi")
-                 .join(remaining.select(F.col("page_id").alias("dst")), on="dst", how="left_semi"), 0)
+        grown = tables.cut(done.unionByName(settled))
+        left = tables.cut(remaining.join(settled, on="page_id", how="left_anti"))
+        left_edges = tables.cut(within(e, left))
         same.unpersist()
+        tables.drop(done, reached, colour_table, remaining, e)
+        done, remaining, e = grown, left, left_edges
+    tables.drop(remaining, e)
     return done
