@@ -66,9 +66,13 @@ def in_degree(adjacency: DataFrame) -> DataFrame:
     """In-degree of every page seen, zeros included: ``page_id, cnt``.
 
     Each line contributes its source with weight 0 and each target with weight 1, so
-    one scan and one shuffle cover pages that only ever appear as sources.
+    one scan and one shuffle cover pages that only ever appear as sources. Ids of good
+    lines are never NULL; saying so keeps the plan the same when a later join on
+    ``page_id`` lets Spark infer that filter, so every user of the table shares one
+    shuffle.
     """
-    pages = adjacency.select(F.posexplode(F.concat(F.array("src"), F.col("dsts"))).alias("pos", "page_id"))
+    pages = (adjacency.select(F.posexplode(F.concat(F.array("src"), F.col("dsts"))).alias("pos", "page_id"))
+             .where(F.col("page_id").isNotNull()))
     return pages.groupBy("page_id").agg(F.count_if(F.col("pos") > 0).cast("bigint").alias("cnt"))
 
 

@@ -17,6 +17,7 @@ from pagetally.operators.relational import (competition_rank, integer_summary, s
 from pagetally.operators.report import report_digest, report_head
 from pagetally.plans import links, titles
 from pagetally.session import scratch_path
+from pagetally.sources import tables
 from pagetally.sources.text import LINE, render_key_value, write_key_values
 
 JOBS = ["title_count", "top_titles", "top_title_statistics", "orphan_pages",
@@ -43,7 +44,9 @@ def six_jobs(spark: SparkSession, tables_dir: str, delimiter_set: str = "default
     """The six results, sharing one word count and one in-degree table.
 
     Spark reuses the shuffle of an identical sub-plan, and the graded run also persists
-    the two shared tables, so neither is computed more than once.
+    the two shared tables, so neither is computed more than once. The league counts are
+    read off the in-degree table (members with at least one link) rather than counted
+    again from the links, so the link lines are parsed once for all three link jobs.
     """
     counts = titles.title_count(spark, tables_dir, delimiter_set, stop_list)
     best_words = top_n(counts, "cnt", "word", n)
@@ -51,8 +54,9 @@ def six_jobs(spark: SparkSession, tables_dir: str, delimiter_set: str = "default
     degrees = links.in_degrees(spark, tables_dir)
     orphans = zero_count_keys(degrees, "page_id")
     best_pages = top_n(degrees, "cnt", "page_id", n)
-    league = competition_rank(links.league_link_counts(spark, tables_dir, league_id),
-                              "cnt", "league_rank").select("page_id", "league_rank")
+    members = tables.league(spark, tables_dir, league_id)
+    league_counts = degrees.where(F.col("cnt") > 0).join(members, on="page_id", how="left_semi")
+    league = competition_rank(league_counts, "cnt", "league_rank").select("page_id", "league_rank")
     stat_order = F.array_position(F.array(*[F.lit(s) for s in ["Mean", "Sum", "Min", "Max", "Var"]]), F.col("stat"))
     return [
         JobResult("title_count", counts, "word", "cnt", [F.col("word")],
