@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetally.session import scratch_path
+from pagetally.session import broadcast_rows, scratch_path
 
 
 class RoundTables:
@@ -285,26 +285,43 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     h-index is computed from counts per (page, value), which map-side aggregation
     shrinks before the shuffle, so a page with many neighbours sends at most one row per
     distinct value from each task. Capping the result equals capping every neighbour's
-    value first, so the page's own value is needed only in the final join.
+    value first, so the page's own value is needed only in the final join. After the
+    first round only pages next to a page that changed can change, so a round recomputes
+    just those (two semi joins pick their links). The round before reports how many
+    pages changed and their total degree, which bounds both semi joins' right sides;
+    each is broadcast when that bound fits under the broadcast threshold, so the long
+    tail of rounds that move a few pages reads the links without shuffling them.
     """
     tables = RoundTables(nodes.sparkSession, "cores")
     adj = undirected(edges).persist()
     degree = adj.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
     core = tables.cut(nodes.join(degree, on="page_id", how="left")
-                      .select("page_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+                      .select("page_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"),
+                              F.coalesce("core", F.lit(0)).cast("bigint").alias("_deg")))
+    small = broadcast_rows(nodes.sparkSession, 16)
+    changed, seen = None, None
     for _ in range(max_rounds):
-        offers = (adj.join(core.select(F.col("page_id").alias("dst"), F.col("core").alias("value")), on="dst")
+        links = adj
+        if changed is not None:
+            ids = changed.select(F.col("page_id").alias("dst"))
+            near = adj.join(F.broadcast(ids) if seen.changed <= small else ids, on="dst", how="left_semi")
+            near = near.select("src")
+            links = adj.join(F.broadcast(near) if (seen.reach or 0) <= small else near, on="src", how="left_semi")
+        offers = (links.join(core.select(F.col("page_id").alias("dst"), F.col("core").alias("value")), on="dst")
                   .groupBy(F.col("src").alias("page_id"), "value").agg(F.count(F.lit(1)).alias("_n")))
         at_least = F.sum("_n").over(Window.partitionBy("page_id").orderBy(F.col("value").desc())
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         h = (offers.select("page_id", "value", at_least.alias("_ge"))
              .groupBy("page_id").agg(F.max(F.least("value", "_ge")).alias("_h")))
-        value = F.least(F.coalesce("_h", F.lit(0)).cast("bigint"), F.col("core"))
-        new, seen = tables.observe(core.select("page_id", "core").join(h, on="page_id", how="left")
-                                   .select("page_id", value.alias("core"), F.col("core").alias("_old")),
-                                   changed=_count_true(F.col("core") != F.col("_old")))
+        # Pages not recomputed keep their value; every recomputed page has neighbours.
+        value = F.coalesce(F.least(F.col("_h").cast("bigint"), F.col("core")), F.col("core"))
+        moved = F.col("core") != F.col("_old")
+        new, seen = tables.observe(core.select("page_id", "core", "_deg").join(h, on="page_id", how="left")
+                                   .select("page_id", value.alias("core"), F.col("core").alias("_old"), "_deg"),
+                                   changed=_count_true(moved), reach=F.sum(F.when(moved, F.col("_deg"))))
         tables.drop(core)
         core = new
+        changed = core.where(F.col("core") != F.col("_old"))
         if not seen.changed:
             break
     adj.unpersist()

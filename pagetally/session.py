@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -62,3 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the checkpoint root, for one job's output."""
     return f"{checkpoint_root(spark)}/pagetally/{name}-{uuid.uuid4().hex}"
+
+
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of about ``row_bytes`` fit under the session's broadcast threshold
+    (``spark.sql.autoBroadcastJoinThreshold``); 0 when broadcasting is switched off."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    size = re.fullmatch(r"(\d+)\s*([a-z]*)", raw)
+    if size is None or size.group(2) not in _SIZE_UNITS:
+        return 0
+    return int(size.group(1)) * _SIZE_UNITS[size.group(2)] // max(int(row_bytes), 1)
