@@ -211,40 +211,40 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_rounds: int
 
     authority(v) = sum of hub(u) over links u -> v and hub(u) = sum of authority(v) over
     links u -> v, each scaled to unit Euclidean length per round, until both settle.
-    The unscaled sums are written first and their lengths read from those tables, so each
-    sum is computed once per round.
+    Scaling the authorities does not change the direction of the hub sums made from
+    them, so a round computes both unscaled sums in one plan, writes them once, gathers
+    both lengths during the write, and scales them when it reads the table back.
     """
     tables = RoundTables(nodes.sparkSession, "hits")
     e = edges.select("src", "dst").distinct().persist()
     scores = nodes.select("page_id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority"))
+    written = None
 
     def length(c: str) -> Column:
         return F.sqrt(F.sum(F.col(c) * F.col(c)))
 
     for _ in range(max_rounds):
-        auth, seen = tables.observe(e.join(scores.select(F.col("page_id").alias("src"), "hub"), on="src")
-                                    .groupBy(F.col("dst").alias("page_id")).agg(F.sum("hub").alias("a")),
-                                    length=length("a"))
-        a_norm = seen.length or 1.0
-        hub, seen = tables.observe(e.join(auth.select(F.col("page_id").alias("dst"),
-                                                      (F.col("a") / F.lit(a_norm)).alias("a")), on="dst")
-                                   .groupBy(F.col("src").alias("page_id")).agg(F.sum("a").alias("h")),
-                                   length=length("h"))
-        h_norm = seen.length or 1.0
-        moved = F.greatest(F.abs(F.col("hub") - F.col("_h")), F.abs(F.col("authority") - F.col("_a")))
+        auth = (e.join(scores.select(F.col("page_id").alias("src"), "hub"), on="src")
+                .groupBy(F.col("dst").alias("page_id")).agg(F.sum("hub").alias("a")))
+        hub = (e.join(auth.select(F.col("page_id").alias("dst"), "a"), on="dst")
+               .groupBy(F.col("src").alias("page_id")).agg(F.sum("a").alias("h")))
         new, seen = tables.observe(
             scores.select("page_id", F.col("hub").alias("_h"), F.col("authority").alias("_a"))
             .join(hub, on="page_id", how="left")
             .join(auth, on="page_id", how="left")
-            .select("page_id", F.coalesce(F.col("h") / F.lit(h_norm), F.lit(0.0)).alias("hub"),
-                    F.coalesce(F.col("a") / F.lit(a_norm), F.lit(0.0)).alias("authority"), "_h", "_a"),
-            delta=F.max(moved))
-        tables.drop(scores, auth, hub)
-        scores = new
-        if seen.delta is None or seen.delta <= tol:
+            .select("page_id", F.coalesce("h", F.lit(0.0)).alias("h"), F.coalesce("a", F.lit(0.0)).alias("a"),
+                    "_h", "_a"),
+            h_len=length("h"), a_len=length("a"))
+        scaled = new.select("page_id", (F.col("h") / F.lit(seen.h_len or 1.0)).alias("hub"),
+                            (F.col("a") / F.lit(seen.a_len or 1.0)).alias("authority"), "_h", "_a")
+        moved = F.greatest(F.abs(F.col("hub") - F.col("_h")), F.abs(F.col("authority") - F.col("_a")))
+        delta = scaled.agg(F.max(moved)).collect()[0][0]
+        tables.drop(written)
+        written, scores = new, scaled.select("page_id", "hub", "authority")
+        if delta is None or delta <= tol:
             break
     e.unpersist()
-    return scores.select("page_id", "hub", "authority")
+    return scores
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
