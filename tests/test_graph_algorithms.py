@@ -232,3 +232,30 @@ def test_label_propagation(spark, graph_folder, truth):
         labels = new
     got = dict(tuple(r) for r in G.label_propagation_communities(spark, graph_folder).collect())
     assert got == labels
+
+
+def test_runs_keep_only_their_final_table(spark):
+    """Superseded round tables are deleted; each run leaves just the table its result reads."""
+    import os
+
+    from pagetally.operators import iterative
+    from pagetally.session import checkpoint_root
+
+    # A small made-up graph: a chain, a cycle and a hub.
+    pairs = [(1, 2), (2, 3), (3, 4), (4, 2), (5, 1), (5, 2), (5, 3), (5, 4), (6, 6)]
+    edges = spark.createDataFrame([(s, d, 1) for s, d in pairs], "src BIGINT, dst BIGINT, links BIGINT")
+    nodes = spark.createDataFrame([(p,) for p in range(1, 7)], "page_id BIGINT")
+    folder = os.path.join(checkpoint_root(spark), "pagetally")
+
+    def tables_now():
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    # Loose tolerances keep the rank loops short; convergence is checked elsewhere.
+    for run in (iterative.connected_components, iterative.core_numbers,
+                lambda n, e: iterative.page_rank(n, e, tol=1e-2), lambda n, e: iterative.hits(n, e, tol=1e-2),
+                iterative.label_propagation, iterative.strongly_connected_components,
+                lambda n, e: iterative.bfs_hops(e, 5)):
+        before = tables_now()
+        result = run(nodes, edges)
+        assert result.count() > 0
+        assert len(tables_now() - before) == 1
