@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions, splits skewed
 # ones, and turns a sort-merge join into a broadcast join once the runtime size of one
-# side is known to be small.
+# side is known to be small. Streaming state (every line id seen, running counts) lives
+# in RocksDB on the executors' local disks, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

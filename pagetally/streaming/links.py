@@ -2,7 +2,7 @@
 
 Every job reads the landing folder in arrival order and first drops re-delivered copies
 by ``line_id`` across all batches (exact: the state store remembers every line id seen;
-use the RocksDB state store provider when that state outgrows executor memory).
+the recommended session settings keep that state in RocksDB, on local disk).
 """
 
 from __future__ import annotations
