@@ -129,14 +129,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.select("page_id", "component")
 
 
-def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000,
+             tables: RoundTables | None = None) -> DataFrame:
     """Fewest links from ``origin`` to every reachable page: ``page_id, hops``.
 
     Level-synchronous breadth-first search: each round expands only the newest frontier
-    and keeps the pages not reached before (an anti join with the visited set).
+    and keeps the pages not reached before (an anti join with the visited set). The
+    result is a table of ``tables`` when given, so the caller can drop it after use.
     """
     spark = edges.sparkSession
-    tables = RoundTables(spark, "hops")
+    tables = tables or RoundTables(spark, "hops")
     e = edges.select("src", "dst").distinct().persist()
     visited = spark.createDataFrame([(origin, 0)], "page_id BIGINT, hops INT")
     frontier = visited
