@@ -51,10 +51,13 @@ class RoundTables:
         return out, Row(**watch.get)
 
     def drop(self, *dfs: DataFrame) -> None:
+        jvm = getattr(self._spark, "_jvm", None)
+        if jvm is None:
+            return  # no Hadoop file system handle (Spark Connect): the tables stay
         for df in dfs:
             for i, (out, path) in enumerate(self._written):
                 if out is df:
-                    jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
                     jvm_path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
                     del self._written[i]
                     break
