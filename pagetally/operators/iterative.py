@@ -259,20 +259,35 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
     its neighbours (ties to the smallest label; pages without neighbours keep theirs).
     Labels are counted per (page, label) pair, so a page with many neighbours is one
     aggregation, never a list. Stops when no label changes, or after ``max_rounds``.
+    A page's vote depends only on its neighbours' labels, so after the first round only
+    pages next to a change are recounted, as in ``core_numbers``.
     """
     tables = RoundTables(nodes.sparkSession, "communities")
     adj = undirected(edges).persist()
-    labels = nodes.select("page_id", F.col("page_id").alias("community"))
+    degree = adj.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("_deg"))
+    labels = (nodes.join(degree, on="page_id", how="left")
+              .select("page_id", F.col("page_id").alias("community"), F.coalesce("_deg", F.lit(0)).alias("_deg")))
+    small = broadcast_rows(nodes.sparkSession, 16)
+    changed, seen = None, None
     for _ in range(max_rounds):
-        votes = (adj.join(labels.select(F.col("page_id").alias("src"), "community"), on="src")
+        links = adj
+        if changed is not None:
+            ids = changed.select(F.col("page_id").alias("src"))
+            near = adj.join(F.broadcast(ids) if seen.changed <= small else ids, on="src", how="left_semi")
+            near = near.select("dst")
+            links = adj.join(F.broadcast(near) if (seen.reach or 0) <= small else near, on="dst", how="left_semi")
+        votes = (links.join(labels.select(F.col("page_id").alias("src"), "community"), on="src")
                  .groupBy(F.col("dst").alias("page_id"), "community").agg(F.count(F.lit(1)).alias("_n")))
         best = votes.groupBy("page_id").agg(F.max(F.struct("_n", (-F.col("community")).alias("_neg"))).alias("_b"))
         adopted = F.coalesce(-F.col("_b._neg"), F.col("community"))
-        new, seen = tables.observe(labels.select("page_id", "community").join(best, on="page_id", how="left")
-                                   .select("page_id", adopted.alias("community"), F.col("community").alias("_old")),
-                                   changed=_count_true(F.col("community") != F.col("_old")))
+        moved = F.col("community") != F.col("_old")
+        new, seen = tables.observe(labels.select("page_id", "community", "_deg").join(best, on="page_id", how="left")
+                                   .select("page_id", adopted.alias("community"), F.col("community").alias("_old"),
+                                           "_deg"),
+                                   changed=_count_true(moved), reach=F.sum(F.when(moved, F.col("_deg"))))
         tables.drop(labels)
         labels = new
+        changed = labels.where(moved)
         if not seen.changed:
             break
     adj.unpersist()
