@@ -55,25 +55,30 @@ def _shingles(of: str, hashed: bool = True) -> Column:
     ).otherwise(F.array().cast("array<long>" if hashed else "array<string>"))
 
 
-def _least(hashes: Column, band: Column) -> Column:
-    return F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, band)))
-
-
 def _templates(docs: DataFrame, texts: dict[str, list[str]]) -> tuple[Column, Column]:
     """The templates as one array of structs, and all hashes that a band can agree on."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(x).alias("text")) for name, own in texts.items() for x in own]
     made = (docs.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("t"))
-            .select("t.license", words(F.col("t.text")).alias("w"))
-            .select("license", F.array_distinct(_shingles("w")).alias("hashes"),
-                    F.array_distinct(_shingles("w", False)).alias("shingles")).where(F.size("hashes") > 0)
-            .withColumn("least", F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: _least(F.col("hashes"), b)))
-            .withColumn("marks", F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.filter(
-                "hashes", lambda x: F.xxhash64(x, b) == F.get(F.col("least"), b - 1)))))).collect())
+            .select("t.license", words(F.col("t.text")).alias("w")).where(F.size("w") >= SHINGLE).collect())
+    if not made:
+        raise ValueError(f"no template has {SHINGLE} words")
+    split = docs.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.array(*map(F.lit, r.w)).alias("w")) for i, r in enumerate(made)])).alias("t"))
+    shingles = split.select("t.i", F.explode(F.arrays_zip(_shingles("t.w").alias("hash"), _shingles("t.w", False)
+                                                          .alias("text"))).alias("s")).select("i", "s.*").distinct()
+    bands = (shingles.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS)))).groupBy("i", "band")
+             .agg(F.min(F.struct(F.xxhash64("hash", "band"), "hash")).alias("least")).collect())
+    own = {i: [] for i in range(len(made))}
+    for r in shingles.collect():
+        own[r.i].append(r.text)
+    least = {(r.i, r.band): tuple(r.least) for r in bands}
+    marks = [sorted({least[i, b][1] for b in range(1, BANDS + 1)}) for i in own]
     array = lambda values: F.array(*map(F.lit, values))
-    templates = F.array(*[F.struct(F.lit(r.license).alias("license"), array(r.shingles).alias("shingles"),
-                                   array(r.least).alias("least"), array(r.marks).alias("marks"),
-                                   F.lit(len(r.hashes)).alias("n")) for r in made])
-    return templates, array(sorted({x for r in made for x in r.marks}))
+    templates = F.array(*[
+        F.struct(F.lit(made[i].license).alias("license"), array(own[i]).alias("shingles"), array(marks[i]).alias("marks"),
+                 array([least[i, b][0] for b in range(1, BANDS + 1)]).alias("least"), F.lit(len(own[i])).alias("n"))
+        for i in own])
+    return templates, array(sorted({x for m in marks for x in m}))
 
 
 def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, contained: float = 0.8) -> DataFrame:
@@ -90,8 +95,10 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, co
     # A window can only agree with a template where it holds a shingle that is smallest in
     # one of the template's bands, so all other texts and windows are left out beforehand.
     marked = (docs.select("doc_id", words(F.col("text").cast("string")).alias("w"))
-              .withColumn("hashes", _shingles("w")).where(F.arrays_overlap("hashes", marks))
-              .withColumn("t", F.explode(F.filter(templates, lambda t: F.arrays_overlap(t["marks"], F.col("hashes"))))))
+              .withColumn("hashes", _shingles("w"))
+              .withColumn("t", F.explode_outer(F.when(F.arrays_overlap("hashes", marks), F.filter(
+                  templates, lambda t: F.arrays_overlap(t["marks"], F.col("hashes"))))))
+              .where(F.col("t").isNotNull()))
     n = F.col("t.n")
     places = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
                       lambda i: F.array_contains(F.col("t.marks"), F.get(F.col("hashes"), i)))
@@ -99,7 +106,8 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, co
     windows = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(F.greatest(number(i) - 1, F.lit(0)), number(i)))))
     window = F.slice("hashes", F.col("start") + 1, n * 2)
     agrees = F.exists(F.sequence(F.lit(1), F.lit(BANDS)),
-                      lambda b: _least(F.col("window"), b) == F.get(F.col("t.least"), b - 1))
+                      lambda b: F.array_min(F.transform("window", lambda x: F.xxhash64(x, b)))
+                      == F.get(F.col("t.least"), b - 1))
     return (marked.withColumn("start", F.explode(windows)).withColumn("start", F.col("start") * n)
             .withColumn("window", window).where(agrees)
             .withColumn("w", F.slice("w", F.col("start") + 1, n * 2 + SHINGLE - 1)).withColumn("own", _shingles("w", False))
