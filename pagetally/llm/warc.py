@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.llm.common import stored
+
 RECORD = "record_id string, type string, concurrent_to string, refers_to string, target_uri string, " \
          "payload_digest string, payload_bytes long, fields map<string,string>, payload binary"
 
@@ -39,8 +41,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, archive_
     compression.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    digests = pages.select(F.col("page_id").cast("long"), payload_digest(payload).alias("digest"),
-                           F.octet_length(payload).alias("size"))
+    digests = stored(pages.select(F.col("page_id").cast("long"), F.sha1(payload.cast("binary")).alias("digest"),
+                                  F.octet_length(payload).alias("size")), "payloads")
     latest = (digests.where((F.col("size") >= revisit_bytes) & F.col("page_id").isNotNull())
               .groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     revisits = digests.join(latest, "digest").where("page_id < original").select("page_id", "original").distinct()
