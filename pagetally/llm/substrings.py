@@ -47,16 +47,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, period: int = 13) -> DataF
         raise ValueError(f"the period must be one of {[*COVERS]} and shorter than the window")
     anchor = window - period + 1
     tag = F.xxhash64("text").bitwiseAND(F.lit(2 ** _TAG_BITS - 1))
-    texts = docs.select(id_or_first().alias("id"), tag.alias("tag"), "text").where(F.col("text").isNotNull())
+    # Both joins below read exactly these columns, so Spark moves the texts only once.
+    texts = docs.select(id_or_first().alias("id"), tag.alias("tag"), "text", F.struct(*[
+        F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_words", "n_removed")]).alias("rest"))
 
-    place = "id long, tag long"
-    anchors = texts.mapInArrow(lambda batches: _anchors(batches, anchor, period),
-                               f"{place}, hash long, at int, known binary")
+    anchors = texts.select("id", "text").mapInArrow(lambda batches: _anchors(batches, anchor, period),
+                                                    "id long, hash long, known binary")
     shared = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash")))
               .where((F.col("n") > 1) | F.col("known").isNotNull())
-              .groupBy("id", "tag").agg(F.collect_list("at").alias("at"), F.collect_list("known").alias("known")))
-    windows = texts.join(shared, ["id", "tag"]).mapInArrow(
-        lambda batches: _windows(batches, window, period), "id long, place long, hash long, check long, known binary")
+              .groupBy("id").agg(F.collect_list(F.when(F.col("known").isNull(), F.col("hash"))).alias("hashes"),
+                                 F.collect_list("known").alias("known")))
+    windows = texts.join(shared, "id").mapInArrow(
+        lambda batches: _windows(batches, window, period), "id long, place long, hash long, check int, known binary")
     earliest = F.min(F.struct("id", "place")).over(Window.partitionBy("hash", "check"))
     repeated = (windows.withColumn("earliest", earliest)
                 .where(F.col("known").isNotNull() | (F.col("earliest") != F.struct("id", "place")))
@@ -68,63 +70,62 @@ def remove_repeats(docs: DataFrame, window: int = 20, period: int = 13) -> DataF
     def cut(text: pa.Array, at: pa.Array, known: pa.Array) -> pa.Array:
         return _cut(text, at, known, window)
 
-    own = docs.withColumns({"_id": id_or_first(), "_tag": tag})
-    found = repeated.select(F.col("id").alias("_id"), F.col("tag").alias("_tag"), F.col("at").alias("_at"),
-                            F.col("known").alias("_known"))
-    result = own.join(found, ["_id", "_tag"], "left").withColumn("_cut", cut("text", "_at", "_known"))
-    others = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    return result.select(*[F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in others],
-                         "_cut.n_words", "_cut.n_removed")
+    by_text = repeated.groupBy("id").agg(F.collect_list(F.struct("tag", "at", "known")).alias("found"))
+    own = F.get(F.filter("found", lambda x: x["tag"] == F.col("tag")), F.lit(0))
+    result = (texts.join(by_text, "id", "left").withColumn("own", own)
+              .withColumn("cut", cut("text", "own.at", "own.known")))
+    return result.select(*["cut.text" if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns
+                           if c not in ("n_words", "n_removed")], "cut.n_words", "cut.n_removed")
 
 
 def _packed(rows: np.ndarray, values: np.ndarray, n: int) -> list[bytes | None]:
-    """The values of each of ``n`` rows as 32-bit numbers in one byte string, or None."""
+    """The values of each of ``n`` rows in one byte string, or None."""
     order = np.argsort(rows, kind="stable")
     cuts = np.searchsorted(rows[order], np.arange(n + 1))
-    values = values[order].astype(np.uint32)
+    values = values[order]
     return [values[a:b].tobytes() if b > a else None for a, b in zip(cuts, cuts[1:])]
 
 
-def _numbers(at: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _numbers(single: pa.Array, known: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Row and value of everything in a list column of numbers and one of packed numbers."""
-    rows = [np.asarray(pc.list_parent_indices(at), np.int64)]
-    values = [np.asarray(pc.list_flatten(at), np.int64)]
     packed = pc.list_flatten(known).to_pylist()
-    rows.append(np.repeat(np.asarray(pc.list_parent_indices(known), np.int64), [len(x) // 4 for x in packed]))
-    values.append(np.frombuffer(b"".join(packed), np.uint32).astype(np.int64))
-    return np.concatenate(rows), np.concatenate(values)
+    width = np.dtype(kind).itemsize
+    rows = [np.asarray(pc.list_parent_indices(single), np.int64),
+            np.repeat(np.asarray(pc.list_parent_indices(known), np.int64), [len(x) // width for x in packed])]
+    return np.concatenate(rows), np.concatenate([np.asarray(pc.list_flatten(single)).astype(kind),
+                                                 np.frombuffer(b"".join(packed), kind)])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], anchor: int, period: int) -> Iterator[pa.RecordBatch]:
-    """Each different anchor at a cover position once per slice of rows; of those seen
-    several times in the slice all places at once, packed in a row per text (``known``)."""
-    cover = np.zeros(period, bool)
-    cover[list(COVERS[period])] = True
+    """Each different anchor at a cover position once per slice of rows; those seen several
+    times in the slice also packed in a row per text (``known``)."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = Words(part["text"])
-            at = words.runs(anchor)
-            place = words.place()
-            at = at[cover[place[at] % period]]
-            hashes, first, group, count = np.unique(run_hashes(word_hashes(words), anchor)[at], return_index=True,
-                                                    return_inverse=True, return_counts=True)
-            ids, tags = np.asarray(part["id"]), np.asarray(part["tag"])
-            again = at[count[group] > 1]
-            yield _rows(ids, tags, words.rows[at[first]], hashes, place[at[first]],
-                        _packed(words.rows[again], place[again], len(ids)))
+            at, hashes = _covered(words, anchor, period)
+            _, first, group, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            again = count[group] > 1
+            first = np.sort(first)  # in the order of the texts, which packs better
+            ids = np.asarray(part["id"])
+            packed = _packed(words.rows[at[again]], hashes[again], len(ids))
+            full = _full(packed)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([ids[words.rows[at[first]]], ids[full]])),
+                pa.array(np.concatenate([hashes[first], mixed(ids[full].astype(np.uint64))]).astype(np.int64)),
+                pa.array([None] * len(first) + [packed[i] for i in full], pa.binary())], names=["id", "hash", "known"])
+
+
+def _covered(words: Words, anchor: int, period: int, single: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The words at cover positions that begin an anchor, and the anchors' hashes."""
+    cover = np.zeros(period, bool)
+    cover[list(COVERS[period])] = True
+    at = words.runs(anchor)
+    at = at[cover[words.place()[at] % period]]
+    return at, run_hashes(word_hashes(words) if single is None else single, anchor)[at]
 
 
-def _rows(ids: np.ndarray, tags: np.ndarray, rows: np.ndarray, hashes: np.ndarray, at: np.ndarray,
-          packed: list[bytes | None]) -> pa.RecordBatch:
-    full = np.array([i for i, x in enumerate(packed) if x is not None], np.int64)
-    both = np.concatenate([rows, full])
-    own = mixed(ids[full].astype(np.uint64))
-    return pa.RecordBatch.from_arrays([
-        pa.array(ids[both]), pa.array(tags[both]), pa.array(np.concatenate([hashes, own]).astype(np.int64)),
-        pa.array(np.concatenate([at, np.zeros(len(full), np.int64)]).astype(np.int32),
-                 mask=np.arange(len(both)) >= len(rows)),
-        pa.array([None] * len(rows) + [packed[i] for i in full], pa.binary())],
-        names=["id", "tag", "hash", "at", "known"])
+def _full(packed: list[bytes | None]) -> np.ndarray:
+    return np.array([i for i, x in enumerate(packed) if x is not None], np.int64)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Iterator[pa.RecordBatch]:
@@ -134,14 +135,18 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Ite
         for part in slices(batch.take(pc.sort_indices(batch, [("id", "ascending"), ("tag", "ascending")])),
                            "text"):
             words = Words(part["text"])
-            rows, at = _numbers(part["at"], part["known"])
+            single = word_hashes(words)
+            rows, shared = _numbers(part["hashes"], part["known"], np.uint64)
+            at, hashes = _covered(words, window - period + 1, period, single)
+            # A text's own shared anchors: its row is mixed into the hashes compared.
+            common = np.isin(hashes ^ mixed(words.rows[at].astype(np.uint64)), shared ^ mixed(rows.astype(np.uint64)))
             marks = np.zeros(len(words.starts) + period + 1, np.int64)
-            marks[words.first[rows] + at + 1] = 1
+            marks[at[common] + 1] = 1
             marks = np.cumsum(marks)
             starts = words.runs(window)
             starts = starts[marks[starts + period] > marks[starts]]
-            single = word_hashes(words)
-            hashes, checks = run_hashes(single, window)[starts], run_hashes(single, window, 1)[starts]
+            hashes = run_hashes(single, window)[starts]
+            checks = (run_hashes(single, window, 1)[starts] >> np.uint64(32)).astype(np.int32)
             place = words.place()[starts]
             texts = words.rows[starts]
             # Rows are in id order; of a repeated id, the smaller place comes first.
@@ -154,13 +159,14 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Ite
             keep, rest = order[new], order[~new]
             head = keep[np.cumsum(new)[~new] - 1]
             rest = rest[(ids[texts[rest]] != ids[texts[head]]) | (full[rest] != full[head])]
-            packed = _packed(texts[rest], place[rest], len(ids))
-            has = np.array([i for i, x in enumerate(packed) if x is not None], np.int64)
+            keep = np.sort(keep)
+            packed = _packed(texts[rest], place[rest].astype(np.uint32), len(ids))
+            has = _full(packed)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([ids[texts[keep]], ids[has]])),
                 pa.array(np.concatenate([full[keep], tags[has]])),
                 pa.array(np.concatenate([hashes[keep], mixed(ids[has].astype(np.uint64))]).astype(np.int64)),
-                pa.array(np.concatenate([checks[keep], mixed(ids[has].astype(np.uint64), 1)]).astype(np.int64)),
+                pa.array(np.concatenate([checks[keep], np.zeros(len(has), np.int32)])),
                 pa.array([None] * len(keep) + [packed[i] for i in has], pa.binary())],
                 names=["id", "place", "hash", "check", "known"])
 
@@ -168,7 +174,8 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Ite
 def _cut(text: pa.Array, at: pa.Array, known: pa.Array, window: int) -> pa.Array:
     """Each text without the words that windows starting at the given places cover."""
     words = Words(text)
-    rows, starts = _numbers(at, known)
+    rows, starts = _numbers(at, known, np.uint32)
+    starts = starts.astype(np.int64)
     edges = np.zeros(len(words.starts) + 1, np.int64)
     starts = np.unique(words.first[rows] + starts)
     np.add.at(edges, starts, 1)
