@@ -86,12 +86,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> Dat
     length that a task has made, so that they can be numbered overall without a sort.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode, task = encoder(tokenizer).encode_column, TaskContext.get().partitionId()
         made = np.zeros(room + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), room):
                     part = ids[start:start + room]
                     rows.append((doc, start // room, start, len(part), part.tobytes(), task, int(made[len(part)])))

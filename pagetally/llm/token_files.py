@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     side by side, in the order of their texts. An empty table writes no block.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer).encode_column, TaskContext.get().partitionId()
         block, start, size, docs, own = 0, 0, 0, [], []
 
         def closed():
@@ -91,9 +91,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 "words": words.astype("<u8").tobytes(), "wide_at": wide_at.tolist(), "wide": wide.tolist()}], schema)
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 docs.append(doc)
-                own.append(np.append(encode(text.as_py() or ""), np.uint32(end_id)))
+                own.append(np.append(ids, np.uint32(end_id)))
                 size += len(own[-1])
                 if size >= block_ids:
                     yield closed()

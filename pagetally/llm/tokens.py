@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Pieces remembered per Python worker; beyond it, the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: ASCII punctuation that a tokenizer never joins to a letter before it.
+_TAIL = "!\"#$%&()*,-./:;?@[]^_`{|}~"
+_TOGETHER = 100
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -22,8 +27,9 @@ class ChunkEncoder:
     A tokenizer that splits texts by a pattern before it merges never joins what stands on
     both sides of a single space between two other characters; it only may attach the space
     to what follows. So a text is cut there, and each piece is encoded once and remembered.
-    A text with white space next to a space is encoded whole. Strings of special tokens
-    inside a text count as ordinary text.
+    Punctuation after a piece's last letter is a piece of its own. A text with white space
+    next to a space is encoded whole. Strings of special tokens inside a text count as
+    ordinary text.
     """
 
     def __init__(self, path: str):
@@ -32,29 +38,59 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
         self._known: dict[str, bytes | None] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes()
-                for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, without special tokens."""
-        head, *rest = text.split(" ")
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        found = list(map(known.get, rest))
-        if None in found:
-            new = [x for x in {x for x, ids in zip(rest, found) if ids is None} if x not in known]
-            clean = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
-            known.update(dict.fromkeys(new))
-            known.update(zip(clean, self._whole([f" {x}" for x in clean])))
-            found = list(map(known.get, rest))
-        if rest and (None in found or not head or head[-1].isspace()):
-            return np.frombuffer(self._whole([text])[0], self.dtype)
-        return np.frombuffer(b"".join([*self._whole([head]), *found]), self.dtype)
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        """Remembers the ids of each piece with a space before it; None for pieces that white
+        space begins or ends."""
+        known, cut = self._known, {}
+        for piece in new:
+            if not piece or piece[0].isspace() or piece[-1].isspace():
+                known[piece] = None
+                continue
+            head = piece.rstrip(_TAIL)
+            cut[piece] = head if head and head[-1].lower().isalpha() else piece
+        heads = list({head for head in cut.values() if head not in known})
+        for at in range(0, len(heads), _TOGETHER):
+            some = heads[at:at + _TOGETHER]
+            found = self._tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.cumsum([1, *(len(x) + 1 for x in some)])
+            # A token may take in the space before its piece, but always ends inside the piece.
+            ends = 4 * np.searchsorted([b for _, b in found.offsets], starts - 1, "right")
+            known.update(zip(some, [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]))
+        tails: dict[str, bytes] = {}
+        for piece, head in cut.items():
+            if piece is not head:
+                tail = piece[len(head):]
+                if tail not in tails:
+                    tails[tail] = self._whole(f"a{tail}")[len(self._whole("a")):]
+                known[piece] = known[head] + tails[tail]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as little-endian unsigned 32-bit numbers, without special tokens."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        parts = [text.split(" ") for text in texts]
+        new: set[str] = set()
+        for own in parts:
+            new.update(set(own[1:]).difference(self._known))
+        self._learn(new)
+        out = []
+        for text, (head, *rest) in zip(texts, parts):
+            found = list(map(self._known.__getitem__, rest))
+            if rest and (None in found or not head or head[-1].isspace()):
+                found, head = [], text
+            out.append(np.frombuffer(b"".join([self._whole(head), *found]), "<u4"))
+        return out
+
+    def encode_column(self, texts: pa.Array, at_once: int = 500) -> Iterator[np.ndarray]:
+        """The ids of each text of a column; null counts as empty."""
+        for at in range(0, len(texts), at_once):
+            yield from self.encode([text or "" for text in texts.slice(at, at_once).to_pylist()])
 
 
 @functools.lru_cache(1)
