@@ -52,13 +52,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, period: int = 13) -> DataF
         F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_words", "n_removed")]).alias("rest"))
 
     anchors = texts.select("id", "text").mapInArrow(lambda batches: _anchors(batches, anchor, period),
-                                                    "id long, hash long, known binary")
+                                                    "known binary, id long, hash long")
     shared = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash")))
               .where((F.col("n") > 1) | F.col("known").isNotNull())
               .groupBy("id").agg(F.collect_list(F.when(F.col("known").isNull(), F.col("hash"))).alias("hashes"),
                                  F.collect_list("known").alias("known")))
     windows = texts.join(shared, "id").mapInArrow(
-        lambda batches: _windows(batches, window, period), "id long, place long, hash long, check int, known binary")
+        lambda batches: _windows(batches, window, period), "known binary, id long, place long, hash long, check int")
     earliest = F.min(F.struct("id", "place")).over(Window.partitionBy("hash", "check"))
     repeated = (windows.withColumn("earliest", earliest)
                 .where(F.col("known").isNotNull() | (F.col("earliest") != F.struct("id", "place")))
@@ -109,10 +109,12 @@ def _anchors(batches: Iterator[pa.RecordBatch], anchor: int, period: int) -> Ite
             ids = np.asarray(part["id"])
             packed = _packed(words.rows[at[again]], hashes[again], len(ids))
             full = _full(packed)
+            # What rows have in common stands first, so that shuffled rows compress well.
             yield pa.RecordBatch.from_arrays([
+                pa.array([None] * len(first) + [packed[i] for i in full], pa.binary()),
                 pa.array(np.concatenate([ids[words.rows[at[first]]], ids[full]])),
-                pa.array(np.concatenate([hashes[first], mixed(ids[full].astype(np.uint64))]).astype(np.int64)),
-                pa.array([None] * len(first) + [packed[i] for i in full], pa.binary())], names=["id", "hash", "known"])
+                pa.array(np.concatenate([hashes[first], mixed(ids[full].astype(np.uint64))]).astype(np.int64))],
+                names=["known", "id", "hash"])
 
 
 def _covered(words: Words, anchor: int, period: int, single: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +165,12 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Ite
             packed = _packed(texts[rest], place[rest].astype(np.uint32), len(ids))
             has = _full(packed)
             yield pa.RecordBatch.from_arrays([
+                pa.array([None] * len(keep) + [packed[i] for i in has], pa.binary()),
                 pa.array(np.concatenate([ids[texts[keep]], ids[has]])),
                 pa.array(np.concatenate([full[keep], tags[has]])),
                 pa.array(np.concatenate([hashes[keep], mixed(ids[has].astype(np.uint64))]).astype(np.int64)),
-                pa.array(np.concatenate([checks[keep], np.zeros(len(has), np.int32)])),
-                pa.array([None] * len(keep) + [packed[i] for i in has], pa.binary())],
-                names=["id", "place", "hash", "check", "known"])
+                pa.array(np.concatenate([checks[keep], np.zeros(len(has), np.int32)]))],
+                names=["known", "id", "place", "hash", "check"])
 
 
 def _cut(text: pa.Array, at: pa.Array, known: pa.Array, window: int) -> pa.Array:
