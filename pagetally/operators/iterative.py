@@ -63,6 +63,11 @@ class RoundTables:
                     break
 
 
+def unsettled() -> RuntimeError:
+    """What a loop raises that reaches its round limit: its values aren't final yet."""
+    return RuntimeError("the values still changed when the round limit was reached; allow more rounds")
+
+
 def _any(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
@@ -103,6 +108,8 @@ def _min_labels(nodes: DataFrame, adjacency: DataFrame, tables: RoundTables, max
         labels = new
         if not seen.changed:
             break
+    else:
+        raise unsettled()
     return labels
 
 
@@ -128,6 +135,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if not seen.changed:
             break
+    else:
+        raise unsettled()
     adj.unpersist()
     return labels.select("page_id", "component")
 
@@ -157,6 +166,8 @@ def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000,
         grown = tables.cut(visited.unionByName(reached))
         tables.drop(visited, frontier)
         visited, frontier = grown, reached
+    else:
+        raise unsettled()
     e.unpersist()
     return visited
 
@@ -207,6 +218,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         ranks, dangling = new, seen.dangling or 0.0
         if seen.moved is None or seen.moved <= tol:
             break
+    else:
+        raise unsettled()
     p_edges.unpersist()
     return ranks.select("page_id", "rank")
 
@@ -248,6 +261,8 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_rounds: int
         written, scores = new, scaled.select("page_id", "hub", "authority")
         if delta is None or delta <= tol:
             break
+    else:
+        raise unsettled()
     e.unpersist()
     return scores
 
@@ -344,6 +359,8 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
         changed = core.where(F.col("core") != F.col("_old"))
         if not seen.changed:
             break
+    else:
+        raise unsettled()
     adj.unpersist()
     return core.select("page_id", F.col("core").cast("int"))
 
@@ -432,6 +449,8 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases
             grown = tables.cut(reached.unionByName(back))
             tables.drop(reached, frontier)
             reached, frontier = grown, back
+        else:
+            raise unsettled()
         settled = reached.select("page_id", F.col("label").alias("component"))
         grown = tables.cut(done.unionByName(settled))
         left = tables.cut(remaining.join(settled, on="page_id", how="left_anti"))
@@ -439,5 +458,7 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases
         same.unpersist()
         tables.drop(done, reached, colour_table, remaining, e)
         done, remaining, e = grown, left, left_edges
+    else:
+        raise unsettled()
     tables.drop(remaining, e)
     return done
