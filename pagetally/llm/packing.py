@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> Dat
         made = np.zeros(room + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch)):
                 ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), room):
                     part = ids[start:start + room]

@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 "words": words.astype("<u8").tobytes(), "wide_at": wide_at.tolist(), "wide": wide.tolist()}], schema)
 
         for batch in batches:
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch)):
                 docs.append(doc)
                 own.append(np.append(ids, np.uint32(end_id)))
                 size += len(own[-1])

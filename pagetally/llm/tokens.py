@@ -9,8 +9,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from pagetally.llm.common import slices
+
 #: Pieces remembered per Python worker; beyond it, the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 #: ASCII punctuation that a tokenizer never joins to a letter before it.
 _TAIL = "!\"#$%&()*,-./:;?@[]^_`{|}~"
 _TOGETHER = 100
@@ -87,10 +89,11 @@ class ChunkEncoder:
             out.append(np.frombuffer(b"".join([self._whole(head), *found]), "<u4"))
         return out
 
-    def encode_column(self, texts: pa.Array, at_once: int = 500) -> Iterator[np.ndarray]:
-        """The ids of each text of a column; null counts as empty."""
-        for at in range(0, len(texts), at_once):
-            yield from self.encode([text or "" for text in texts.slice(at, at_once).to_pylist()])
+    def encode_column(self, batch: pa.RecordBatch, text: str = "text") -> Iterator[np.ndarray]:
+        """The ids of each text of a column; null counts as empty. Works through some
+        megabytes of text at a time, however long the texts are."""
+        for part in slices(batch, text, 2 << 20):
+            yield from self.encode([x or "" for x in part[text].to_pylist()])
 
 
 @functools.lru_cache(1)
