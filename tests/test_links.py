@@ -93,8 +93,8 @@ def test_distinct_edges_add_up_across_recrawls(spark, make_tables):
 
 def test_titles_joined_to_the_graph(spark, make_tables):
     folder = make_tables(lines=EXAMPLE, titles=[(3, "Three"), (1, None), (50, "Unlinked")])
-    assert sorted(rows(links.top_linked_titles(spark, folder, n=2))) == [(2, 2, None), (3, 4, "Three")] or \
-        sorted(rows(links.top_linked_titles(spark, folder, n=2))) == [(3, 4, "Three"), (10, 2, None)]
+    # Pages 2 and 10 have as many links; the larger id wins.
+    assert sorted(rows(links.top_linked_titles(spark, folder, n=2))) == [(3, 4, "Three"), (10, 2, None)]
     assert sorted(rows(links.orphan_titles(spark, folder))) == [(1, None), (5, None), (6, None), (7, None)]
     assert dict(rows(links.title_coverage(spark, folder))) == {
         "graph_pages": 9, "titled": 1, "untitled": 8, "unlinked_titles": 1}
