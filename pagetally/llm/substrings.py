@@ -5,7 +5,8 @@ shorter anchor whose start lies on a difference cover: a few residues modulo a p
 that any two offsets can be shifted by the same amount onto the cover. So only about a
 third of all positions are hashed and shuffled. Anchors that occur once rule their
 surroundings out; around the others the anchor is extended to the full windows, and of
-equal windows the earliest keeps its words.
+equal windows the earliest keeps its words. Of texts that are copies as a whole only the
+earliest goes through this; every window of the others is repeated.
 """
 
 from __future__ import annotations
@@ -47,17 +48,24 @@ def remove_repeats(docs: DataFrame, window: int = 20, period: int = 13) -> DataF
         raise ValueError(f"the period must be one of {[*COVERS]} and shorter than the window")
     anchor = window - period + 1
     tag = F.xxhash64("text").bitwiseAND(F.lit(2 ** _TAG_BITS - 1))
-    # Both joins below read exactly these columns, so Spark moves the texts only once.
+    # All joins below read exactly these columns, so Spark moves the texts only once.
     texts = docs.select(id_or_first().alias("id"), tag.alias("tag"), "text", F.struct(*[
         F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_words", "n_removed")]).alias("rest"))
 
-    anchors = texts.select("id", "text").mapInArrow(lambda batches: _anchors(batches, anchor, period),
+    firsts = (docs.groupBy(F.md5(F.col("text").cast("binary")))
+              .agg(F.min(F.struct(id_or_first().alias("id"), tag.alias("tag"))).alias("first"))
+              .groupBy("first.id").agg(F.collect_set("first.tag").alias("firsts")))
+    texts = texts.join(firsts, "id", "left")
+    is_first = F.array_contains("firsts", F.col("tag"))
+    originals = texts.where(is_first).drop("firsts")
+
+    anchors = originals.mapInArrow(lambda batches: _anchors(batches, anchor, period),
                                                     "known binary, id long, hash long")
     shared = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash")))
               .where((F.col("n") > 1) | F.col("known").isNotNull())
               .groupBy("id").agg(F.collect_list(F.when(F.col("known").isNull(), F.col("hash"))).alias("hashes"),
                                  F.collect_list("known").alias("known")))
-    windows = texts.join(shared, "id").mapInArrow(
+    windows = originals.join(shared, "id").mapInArrow(
         lambda batches: _windows(batches, window, period), "known binary, id long, place long, hash long, check int")
     earliest = F.min(F.struct("id", "place")).over(Window.partitionBy("hash", "check"))
     repeated = (windows.withColumn("earliest", earliest)
@@ -67,13 +75,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, period: int = 13) -> DataF
                      .alias("at"), F.collect_list("known").alias("known")))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def cut(text: pa.Array, at: pa.Array, known: pa.Array) -> pa.Array:
-        return _cut(text, at, known, window)
+    def cut(text: pa.Array, at: pa.Array, known: pa.Array, copy: pa.Array) -> pa.Array:
+        return _cut(text, at, known, copy, window)
 
     by_text = repeated.groupBy("id").agg(F.collect_list(F.struct("tag", "at", "known")).alias("found"))
     own = F.get(F.filter("found", lambda x: x["tag"] == F.col("tag")), F.lit(0))
     result = (texts.join(by_text, "id", "left").withColumn("own", own)
-              .withColumn("cut", cut("text", "own.at", "own.known")))
+              .withColumn("cut", cut("text", "own.at", "own.known", ~F.coalesce(is_first, F.lit(False)))))
     return result.select(*["cut.text" if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns
                            if c not in ("n_words", "n_removed")], "cut.n_words", "cut.n_removed")
 
@@ -173,8 +181,9 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Ite
                 names=["known", "id", "place", "hash", "check"])
 
 
-def _cut(text: pa.Array, at: pa.Array, known: pa.Array, window: int) -> pa.Array:
-    """Each text without the words that windows starting at the given places cover."""
+def _cut(text: pa.Array, at: pa.Array, known: pa.Array, copy: pa.Array, window: int) -> pa.Array:
+    """Each text without the words that windows starting at the given places cover; a copy
+    loses all its words if it has a window at all."""
     words = Words(text)
     rows, starts = _numbers(at, known, np.uint32)
     starts = starts.astype(np.int64)
@@ -182,6 +191,9 @@ def _cut(text: pa.Array, at: pa.Array, known: pa.Array, window: int) -> pa.Array
     starts = np.unique(words.first[rows] + starts)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + window, -1)
+    whole = np.flatnonzero(np.asarray(copy) & (np.diff(words.first) >= window))
+    np.add.at(edges, words.first[whole], 1)
+    np.add.at(edges, words.first[whole + 1], -1)
     gone = np.cumsum(edges)[:-1] > 0
     removed = np.add.reduceat(np.append(gone, False), words.first[:-1]) * (np.diff(words.first) > 0) \
         if len(text) else np.zeros(0, np.int64)
