@@ -50,6 +50,7 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Itera
         last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield batch.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 class Words:

@@ -96,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> Dat
                     part = ids[start:start + room]
                     rows.append((doc, start // room, start, len(part), part.tobytes(), task, int(made[len(part)])))
                     made[len(part)] += 1
-                if len(rows) >= 2000:
+                if len(rows) >= 500:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names)
                     rows = []
             if rows:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pagetally.llm.common import slices
 
 #: Pieces remembered per Python worker; beyond it, the memory starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: ASCII punctuation that a tokenizer never joins to a letter before it.
 _TAIL = "!\"#$%&()*,-./:;?@[]^_`{|}~"
 _TOGETHER = 100
