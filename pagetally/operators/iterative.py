@@ -267,24 +267,28 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_rounds: int
     return scores
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Communities by label propagation on the undirected simple graph: ``page_id, community``.
 
-    Every page starts with its own id; each round it adopts the label most common among
-    its neighbours (ties to the smallest label; pages without neighbours keep theirs).
+    Every page starts with its own id and wants the label most common among its neighbours
+    (ties to the smallest label; pages without neighbours keep theirs). In each round a
+    different half of the pages, drawn by a hash of page and round, adopts what it wants:
+    if all moved at once, two linked pages would swap labels for ever. Stops when every page
+    has the label it wants, so the result is settled.
+
     Labels are counted per (page, label) pair, so a page with many neighbours is one
-    aggregation, never a list. Stops when no label changes, or after ``max_rounds``.
-    A page's vote depends only on its neighbours' labels, so after the first round only
-    pages next to a change are recounted, as in ``core_numbers``.
+    aggregation, never a list. What a page wants depends only on its neighbours' labels, so
+    after the first round only pages next to a change are recounted, as in ``core_numbers``.
     """
     tables = RoundTables(nodes.sparkSession, "communities")
     adj = undirected(edges).persist()
     degree = adj.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("_deg"))
     labels = (nodes.join(degree, on="page_id", how="left")
-              .select("page_id", F.col("page_id").alias("community"), F.coalesce("_deg", F.lit(0)).alias("_deg")))
+              .select("page_id", F.col("page_id").alias("community"), F.col("page_id").alias("_want"),
+                      F.coalesce("_deg", F.lit(0)).alias("_deg")))
     small = broadcast_rows(nodes.sparkSession, 16)
     changed, seen = None, None
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         links = adj
         if changed is not None:
             ids = changed.select(F.col("page_id").alias("src"))
@@ -294,17 +298,22 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
         votes = (links.join(labels.select(F.col("page_id").alias("src"), "community"), on="src")
                  .groupBy(F.col("dst").alias("page_id"), "community").agg(F.count(F.lit(1)).alias("_n")))
         best = votes.groupBy("page_id").agg(F.max(F.struct("_n", (-F.col("community")).alias("_neg"))).alias("_b"))
-        adopted = F.coalesce(-F.col("_b._neg"), F.col("community"))
+        turn = F.pmod(F.xxhash64("page_id", F.lit(round_no)), F.lit(2)) == 0
         moved = F.col("community") != F.col("_old")
-        new, seen = tables.observe(labels.select("page_id", "community", "_deg").join(best, on="page_id", how="left")
-                                   .select("page_id", adopted.alias("community"), F.col("community").alias("_old"),
-                                           "_deg"),
-                                   changed=_count_true(moved), reach=F.sum(F.when(moved, F.col("_deg"))))
+        new, seen = tables.observe(labels.select("page_id", F.col("community").alias("_old"), "_want", "_deg")
+                                   .join(best, on="page_id", how="left")
+                                   .withColumn("_want", F.coalesce(-F.col("_b._neg"), "_want"))
+                                   .select("page_id", F.when(turn, F.col("_want")).otherwise(F.col("_old"))
+                                           .alias("community"), "_old", "_want", "_deg"),
+                                   changed=_count_true(moved), reach=F.sum(F.when(moved, F.col("_deg"))),
+                                   unsettled=_count_true(F.col("_want") != F.col("_old")))
         tables.drop(labels)
         labels = new
         changed = labels.where(moved)
-        if not seen.changed:
+        if not seen.unsettled:
             break
+    else:
+        raise unsettled()
     adj.unpersist()
     return labels.select("page_id", "community")
 

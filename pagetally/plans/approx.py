@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,36 +50,17 @@ def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
             .select(F.col("_z.q").cast("double").alias("q"), F.col("_z.cnt").cast("bigint").alias("cnt")))
 
 
-def _local_heavy(share: float):
-    """Per task: the words holding at least ``share`` of that task's occurrences."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            part = batch["word"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        heavy = counts[counts >= share * counts.sum()]
-        yield pd.DataFrame({"word": heavy.index.astype(str)})
-    return find
-
-
 def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
                               delimiter_set: str = "default", stop_list: str = "default") -> DataFrame:
     """Words making up at least ``share`` of all kept occurrences, with their counts.
 
-    A word at or above the share overall is at or above it in at least one task, so the
-    per-task heavy words (at most 1/share per task) are a complete candidate list. Only
-    candidates are shuffled and joined back (a small, bounded table), and their counts
-    are exact, so ``est_cnt`` has no error.
+    The counts are exact: one grouped count, partial within each task, costs less than a
+    sketch per task and leaves no error.
     """
     words = kept_words(spark, tables_dir, delimiter_set, stop_list).select("word")
-    words = words.persist()
-    candidates = words.mapInPandas(_local_heavy(share), "word STRING").distinct()
-    counted = (words.join(candidates, on="word", how="left_semi")
-               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-    total = words.agg(F.count(F.lit(1))).collect()[0][0]
-    return (counted.where(F.col("cnt") >= F.lit(share * total))
+    total = words.count()
+    return (words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+            .where(F.col("cnt") >= F.lit(share * total))
             .select("word", F.col("cnt").cast("double").alias("est_cnt")))
 
 

@@ -74,10 +74,9 @@ def popularity_league(spark: SparkSession, tables_dir: str, league_id: int = 1)
     """Rank the linked members of one league: ``league_rank`` = how many linked members
     have strictly fewer inbound links (zero-based; ties share; gaps follow).
 
-    The member list is joined to the link targets *before* counting, so only links to
-    members are shuffled; Spark broadcasts the list (read once per executor) when its
-    size is known to be small, and shuffles both sides on the page id otherwise -- the
-    same partitioning the count then reuses.
+    Links are counted per target before the member list is joined, so a much-linked page
+    reaches the shuffle as one partial count per task. When the list is known to be small,
+    Spark broadcasts it and drops links to other pages before it counts.
     """
     counts = league_link_counts(spark, tables_dir, league_id)
     return competition_rank(counts, "cnt", "league_rank").select("page_id", "league_rank")
@@ -163,11 +162,13 @@ def recrawled_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_linked_titles(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most linked-to pages with their raw titles (NULL when missing).
 
-    The top ``n`` is taken first, so the title lookup joins only ``n`` rows.
+    The top ``n`` is taken first and its ids are broadcast to the titles, so only titles
+    of those pages are shuffled.
     """
     best = top_n(in_degrees(spark, tables_dir), "cnt", "page_id", n, ascending_output=False)
     titles = tables.page_titles(spark, tables_dir).select("page_id", "title")
-    return best.join(titles, on="page_id", how="left").select("page_id", "cnt", "title")
+    named = titles.join(F.broadcast(best.select("page_id")), on="page_id", how="left_semi")
+    return best.join(named, on="page_id", how="left").select("page_id", "cnt", "title")
 
 
 def orphan_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,8 +217,13 @@ def league_links(spark: SparkSession, tables_dir: str, league_id: int = 1) -> Da
 
 def league_link_counts(spark: SparkSession, tables_dir: str, league_id: int = 1) -> DataFrame:
     """Inbound link counts of the league members that have any: ``page_id, cnt``."""
-    links = league_links(spark, tables_dir, league_id).select(F.col("dst").alias("page_id"))
-    return count_by_key(links, "page_id")
+    members = tables.league(spark, tables_dir, league_id).select("page_id")
+    return _target_counts(spark, tables_dir).join(members, on="page_id", how="left_semi")
+
+
+def _target_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbound link counts of all pages that have any: ``page_id, cnt``."""
+    return count_by_key(edges(spark, tables_dir).select(F.col("dst").alias("page_id")), "page_id")
 
 
 def league_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,10 +239,7 @@ def league_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the rank is partitioned by league.
     """
     members = league_lists(spark, tables_dir)
-    targets = edges(spark, tables_dir).select(F.col("dst").alias("page_id"))
-    linked = targets.join(members.select("page_id").distinct(), on="page_id", how="left_semi")
-    counts = count_by_key(linked, "page_id")
-    per_league = members.join(counts, on="page_id", how="inner")
+    per_league = members.join(_target_counts(spark, tables_dir), on="page_id", how="inner")
     ranked = competition_rank(per_league, "cnt", "league_rank", partition_by=["league_id"])
     return ranked.select("league_id", "page_id", "cnt", "league_rank")
 
@@ -244,12 +247,10 @@ def league_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def league_unlinked_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members no link points to (left out of the ranking), and whether they have a title row.
 
-    Link targets are first cut down to member pages (a semi join against the small
-    member list), so the anti join that follows compares two member-sized tables.
+    Repeated link targets collapse within each task before the anti join's shuffle.
     """
     members = league_lists(spark, tables_dir)
-    targets = edges(spark, tables_dir).select(F.col("dst").alias("page_id"))
-    linked = targets.join(members.select("page_id").distinct(), on="page_id", how="left_semi").distinct()
+    linked = edges(spark, tables_dir).select(F.col("dst").alias("page_id")).distinct()
     unlinked = members.join(linked, on="page_id", how="left_anti")
     titled = tables.page_titles(spark, tables_dir).select("page_id", F.lit(True).alias("_t"))
     return (unlinked.join(titled, on="page_id", how="left")

@@ -20,7 +20,9 @@ class BatchFolders:
         """All rows written so far, with their ``batch_id`` (empty before the first batch)."""
         try:
             return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 import pytest
 
+from pagetally.operators import iterative
 from pagetally.plans import graph_algorithms as G
 
 
@@ -214,31 +215,44 @@ def test_hits_scores(spark, graph_folder, truth):
         assert got[node][1] == pytest.approx(auth[idx[node]], abs=1e-6)
 
 
-def test_label_propagation(spark, graph_folder, truth):
+def test_label_propagation_settles(spark, graph_folder, truth):
+    """Every page ends with the smallest of the labels most common among its neighbours."""
     nodes, edges = truth
     adj = undirected_sets(nodes, edges)
-    labels = {n: n for n in nodes}
-    for _ in range(20):
-        new = {}
-        for n in nodes:
-            if adj[n]:
-                votes = Counter(labels[m] for m in adj[n])
-                top = max(votes.values())
-                new[n] = min(lab for lab, c in votes.items() if c == top)
-            else:
-                new[n] = labels[n]
-        if new == labels:
-            break
-        labels = new
     got = dict(tuple(r) for r in G.label_propagation_communities(spark, graph_folder).collect())
-    assert got == labels
+    assert set(got) == set(nodes)
+    for n in nodes:
+        votes = Counter(got[m] for m in adj[n]) or Counter([n])
+        top = max(votes.values())
+        assert got[n] == min(label for label, c in votes.items() if c == top)
+
+
+def _graph(spark, pairs):
+    edges = spark.createDataFrame([(s, d, 1) for s, d in pairs], "src BIGINT, dst BIGINT, links BIGINT")
+    return spark.createDataFrame([(p,) for p in sorted({x for e in pairs for x in e})], "page_id BIGINT"), edges
+
+
+def test_pair_star_and_two_sided_graph_are_one_community_each(spark):
+    # Made-up graphs side by side: a linked pair, a star and a complete two-sided graph.
+    pairs = [(1, 2)] + [(10, x) for x in range(11, 16)] + [(a, b) for a in range(20, 23) for b in range(30, 34)]
+    got = dict(tuple(r) for r in iterative.label_propagation(*_graph(spark, pairs)).collect())
+    assert [len({got[p] for p in part}) for part in ((1, 2), range(10, 16), [20, 21, 22, 30, 31, 32, 33])] == [1, 1, 1]
+
+
+def test_loops_raise_at_their_round_limit(spark):
+    nodes, edges = _graph(spark, [(i, i % 8 + 1) for i in range(1, 9)])  # a made-up cycle
+    for run in (lambda: iterative.min_label_propagation(nodes, edges, max_rounds=2),
+                lambda: iterative.label_propagation(nodes, edges, max_rounds=1),
+                lambda: iterative.core_numbers(*_graph(spark, [(1, 2), (2, 3), (3, 4)]), max_rounds=1),
+                lambda: iterative.bfs_hops(edges, 1, max_rounds=2)):
+        with pytest.raises(RuntimeError, match="round limit"):
+            run()
 
 
 def test_runs_keep_only_their_final_table(spark):
     """Superseded round tables are deleted; each run leaves just the table its result reads."""
     import os
 
-    from pagetally.operators import iterative
     from pagetally.session import checkpoint_root
 
     # A small made-up graph: a chain, a cycle and a hub.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from pagetally.plans import links, titles
+from pagetally.plans import approx, ingest, links, titles
+from pagetally.sources import tables
 
 
 def plan_text(df) -> str:
@@ -17,10 +18,11 @@ def tables_dir(data_root):
 
 
 @pytest.mark.parametrize("job", [titles.title_count, titles.top_titles, links.orphan_pages,
-                                 links.top_popular_links, links.popularity_league, links.page_in_degree])
+                                 links.top_popular_links, links.popularity_league, links.page_in_degree,
+                                 approx.approx_heavy_hitter_words])
 def test_no_python_evaluation(spark, tables_dir, job):
     text = plan_text(job(spark, tables_dir))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "InPandas" not in text
 
 
 def test_top_n_is_a_bounded_sort(spark, tables_dir):
@@ -32,3 +34,19 @@ def test_top_n_is_a_bounded_sort(spark, tables_dir):
 def test_link_scan_reads_only_needed_columns(spark, tables_dir):
     text = plan_text(links.page_in_degree(spark, tables_dir))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in text
+
+
+def test_merging_a_file_reads_only_that_file(spark, tables_dir):
+    text = plan_text(ingest.file_adjacency(tables.link_lines(spark, tables_dir), "part-3"))
+    assert "EqualTo(file_name,part-3)" in text
+
+
+def test_links_are_counted_before_the_members_are_joined(spark, tables_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(links.league_link_counts(spark, tables_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Printed from the last step to the first: the join stands above the counts.
+    assert text.index("SortMergeJoin") < text.index("partial_count(1)")
