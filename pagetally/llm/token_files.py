@@ -39,13 +39,17 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids[wide_at] = 0
     n = len(ids)
     padded = np.append(ids, np.zeros(60, np.uint64))
+    # widest[m][i]: bits of the widest of the m ids from i on. Rounding to a float only matters beyond 53 bits,
+    # where the last selector is the only one left.
+    widest = {1: np.frexp(padded.astype(np.float64))[1].astype(np.uint8)}
+    for m in (1, 2, 4, 8, 16):
+        widest[2 * m] = np.maximum(widest[m][:-m], widest[m][m:])
     choice = np.full(n, len(SELECTORS) - 1, np.int8)
-    open_ = np.arange(n)  # places without a selector so far, which is tried from the fullest on
-    for k, (count, bits) in enumerate(SELECTORS[:-1]):
-        too_wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(bits) != 0, dtype=np.int32)])
-        fits = too_wide[open_ + count] == too_wide[open_]
-        choice[open_[fits]] = k
-        open_ = open_[~fits]
+    for k in range(len(SELECTORS) - 2, -1, -1):  # the fullest word that fits comes last and stays
+        count, bits = SELECTORS[k]
+        m = 1 << count.bit_length() - 1
+        m, rest = min(m, 32), count - min(m, 32)
+        choice[np.maximum(widest[m][:n], widest[m][rest:rest + n]) <= bits] = k
     step, at, starts = _COUNTS[choice].tolist(), 0, []
     while at < n:
         starts.append(at)
@@ -55,8 +59,11 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = chosen.astype(np.uint64) << np.uint64(60)
     for k, (count, bits) in enumerate(SELECTORS):
         own = np.flatnonzero(chosen == k)
-        for i in range(count if len(own) else 0):
-            words[own] |= padded[starts[own] + i] << np.uint64(i * bits)
+        if len(own):
+            first, packed = starts[own], words[own]
+            for i in range(count):
+                packed |= padded[first + i] << np.uint64(i * bits)
+            words[own] = packed
     return words, wide_at, wide
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -11,7 +12,8 @@ import pyarrow as pa
 
 from pagetally.llm.common import slices
 
-#: Pieces remembered per Python worker; beyond it, the memory starts afresh.
+#: Pieces remembered per Python worker; beyond it, the later half is forgotten. Common pieces
+#: turn up early, so they stay.
 REMEMBERED = 300_000
 #: ASCII punctuation that a tokenizer never joins to a letter before it.
 _TAIL = "!\"#$%&()*,-./:;?@[]^_`{|}~"
@@ -75,7 +77,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers, without special tokens."""
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self._known = dict(itertools.islice(self._known.items(), REMEMBERED // 2))
         parts = [text.split(" ") for text in texts]
         new: set[str] = set()
         for own in parts:
