@@ -48,9 +48,15 @@ def parse_adjacency(lines: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = [c for c in (keep or []) if c != "line_id"]
     unique = distinct_lines(lines.select("line_id", "line", *keep))
-    parsed = classify_lines(unique, keep=["line_id", *keep])
-    row = F.struct("line_id", "src", "dsts", *keep)
-    return parsed.select(F.inline(F.when(F.col("status") == GOOD, F.array(row))))
+    return good_lines(unique, ["line_id"], keep)
+
+
+def good_lines(lines: DataFrame, first: list[str] | None = None, last: list[str] | None = None) -> DataFrame:
+    """The good ones of ``lines`` as ``src, dsts``, between the columns named ``first`` and
+    ``last``. Every row counts as a line of its own."""
+    first, last = list(first or []), list(last or [])
+    row = F.struct(*first, "src", "dsts", *last)
+    return classify_lines(lines, keep=[*first, *last]).select(F.inline(F.when(F.col("status") == GOOD, F.array(row))))
 
 
 def link_edges(adjacency: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.operators.relational import (competition_rank, integer_summary, summary_rows,
-                                            top_n, zero_count_keys)
+from pagetally.operators.relational import (SUMMARY_STATS, competition_rank, integer_summary,
+                                            summary_rows, top_n, zero_count_keys)
 from pagetally.operators.report import report_digest, report_head
 from pagetally.plans import links, titles
 from pagetally.session import scratch_path
@@ -38,6 +38,45 @@ class JobResult:
     def line(self) -> Column:
         return render_key_value(self.key, self.value)
 
+    def write(self, path: str) -> None:
+        """Writes the lines in their order; ``mode`` decides what happens to earlier output."""
+        write_key_values(self.df, path, self.key, self.value, mode=self.mode, order_by=self.write_order)
+
+
+def word_jobs(counts: DataFrame, n: int = 10) -> list[JobResult]:
+    """The three title jobs over ``word, cnt``: all counts, the top ``n`` and their statistics."""
+    best = top_n(counts, "cnt", "word", n)
+    stats = summary_rows(integer_summary(top_n(counts, "cnt", "word", n, ascending_output=False), "cnt"))
+    stat_order = F.array_position(F.array(*[F.lit(s) for s in SUMMARY_STATS]), F.col("stat"))
+    return [
+        JobResult("title_count", counts, "word", "cnt", [F.col("word")],
+                  [(F.col("cnt"), True), (F.col("word"), True)], "errorifexists"),
+        JobResult("top_titles", best, "word", "cnt", [F.col("cnt"), F.col("word")],
+                  [(F.col("cnt"), True), (F.col("word"), True)], "errorifexists"),
+        JobResult("top_title_statistics", stats, "stat", "value", [stat_order],
+                  [(F.col("stat"), False)], "errorifexists"),
+    ]
+
+
+def page_jobs(degrees: DataFrame, n: int = 10) -> list[JobResult]:
+    """Orphan pages and the ``n`` most linked-to pages, over ``page_id, cnt``."""
+    return [
+        JobResult("orphan_pages", zero_count_keys(degrees, "page_id"), "page_id", None, [F.col("page_id")],
+                  [(F.col("page_id"), False)], "errorifexists"),
+        JobResult("top_popular_links", top_n(degrees, "cnt", "page_id", n), "page_id", "cnt",
+                  [F.col("cnt"), F.col("page_id")],
+                  [(F.col("cnt"), True), (_as_text("page_id"), True)], "overwrite"),
+    ]
+
+
+def league_job(degrees: DataFrame, members: DataFrame) -> JobResult:
+    """The ranks of the linked members of one league, over ``page_id, cnt``."""
+    counts = degrees.where(F.col("cnt") > 0).join(members, on="page_id", how="left_semi")
+    ranks = competition_rank(counts, "cnt", "league_rank").select("page_id", "league_rank")
+    return JobResult("popularity_league", ranks, "page_id", "league_rank",
+                     [F.col("league_rank"), _as_text("page_id")],
+                     [(F.col("league_rank"), True), (_as_text("page_id"), True)], "overwrite")
+
 
 def six_jobs(spark: SparkSession, tables_dir: str, delimiter_set: str = "default",
              stop_list: str = "default", n: int = 10, league_id: int = 1) -> list[JobResult]:
@@ -49,30 +88,9 @@ def six_jobs(spark: SparkSession, tables_dir: str, delimiter_set: str = "default
     again from the links, so the link lines are parsed once for all three link jobs.
     """
     counts = titles.title_count(spark, tables_dir, delimiter_set, stop_list)
-    best_words = top_n(counts, "cnt", "word", n)
-    stats = summary_rows(integer_summary(top_n(counts, "cnt", "word", n, ascending_output=False), "cnt"))
     degrees = links.in_degrees(spark, tables_dir)
-    orphans = zero_count_keys(degrees, "page_id")
-    best_pages = top_n(degrees, "cnt", "page_id", n)
     members = tables.league(spark, tables_dir, league_id)
-    league_counts = degrees.where(F.col("cnt") > 0).join(members, on="page_id", how="left_semi")
-    league = competition_rank(league_counts, "cnt", "league_rank").select("page_id", "league_rank")
-    stat_order = F.array_position(F.array(*[F.lit(s) for s in ["Mean", "Sum", "Min", "Max", "Var"]]), F.col("stat"))
-    return [
-        JobResult("title_count", counts, "word", "cnt", [F.col("word")],
-                  [(F.col("cnt"), True), (F.col("word"), True)], "errorifexists"),
-        JobResult("top_titles", best_words, "word", "cnt", [F.col("cnt"), F.col("word")],
-                  [(F.col("cnt"), True), (F.col("word"), True)], "errorifexists"),
-        JobResult("top_title_statistics", stats, "stat", "value", [stat_order],
-                  [(F.col("stat"), False)], "errorifexists"),
-        JobResult("orphan_pages", orphans, "page_id", None, [F.col("page_id")],
-                  [(F.col("page_id"), False)], "errorifexists"),
-        JobResult("top_popular_links", best_pages, "page_id", "cnt", [F.col("cnt"), F.col("page_id")],
-                  [(F.col("cnt"), True), (_as_text("page_id"), True)], "overwrite"),
-        JobResult("popularity_league", league, "page_id", "league_rank",
-                  [F.col("league_rank"), _as_text("page_id")],
-                  [(F.col("league_rank"), True), (_as_text("page_id"), True)], "overwrite"),
-    ]
+    return [*word_jobs(counts, n), *page_jobs(degrees, n), league_job(degrees, members)]
 
 
 def _as_text(col: str) -> Column:
@@ -114,8 +132,7 @@ def graded_run(spark: SparkSession, tables_dir: str, output_root: str, delimiter
         df.persist()
     try:
         for job in jobs:
-            write_key_values(job.df, f"{output_root}/{job.name}/result", job.key, job.value,
-                             mode=job.mode, order_by=job.write_order)
+            job.write(f"{output_root}/{job.name}/result")
         heads = report_heads(jobs)
         heads.write.mode("errorifexists").parquet(f"{output_root}/_report_heads")
     finally:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,6 +17,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE).text(path).withColumnRenamed("value", "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Written lines with their place in the output: ``pos`` (from 1) and ``line``.
+
+    Part files sort by name in written order. Lines are numbered within each piece of a
+    file that a task reads; only one row per piece is needed to add up the places.
+    """
+    lines = spark.read.schema(LINE).option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    pieces = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
+    return (lines.join(pieces.select("file", "block", "first", before.alias("before")), ["file", "block"])
+            .select((F.col("before") + F.col("at") - F.col("first") + 1).alias("pos"), "line"))
+
+
 def read_key_values(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:
     """Read saved ``key<TAB>count`` lines back into typed ``(key, cnt)`` rows.
 
