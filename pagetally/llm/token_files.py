@@ -22,6 +22,8 @@ from pagetally.llm.tokens import encoder
 #: Ids per word and bits per id, by selector.
 SELECTORS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15),
              (3, 20), (2, 30), (1, 60)]
+#: Text pieces that a Python worker remembers while it writes, in about 150 MB.
+REMEMBERED = 800_000
 _COUNTS = np.array([n for n, _ in SELECTORS])
 
 BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<long>, words binary, " \
@@ -88,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     side by side, in the order of their texts. An empty table writes no block.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode_column, TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer, REMEMBERED).encode_column, TaskContext.get().partitionId()
         block, start, size, docs, own = 0, 0, 0, [], []
 
         def closed():

@@ -36,13 +36,14 @@ class ChunkEncoder:
     ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
+        self._remembered = remembered
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -76,8 +77,8 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers, without special tokens."""
-        if len(self._known) > REMEMBERED:
-            self._known = dict(itertools.islice(self._known.items(), REMEMBERED // 2))
+        if len(self._known) > self._remembered:
+            self._known = dict(itertools.islice(self._known.items(), self._remembered // 2))
         parts = [text.split(" ") for text in texts]
         new: set[str] = set()
         for own in parts:
@@ -99,6 +100,6 @@ class ChunkEncoder:
 
 
 @functools.lru_cache(1)
-def encoder(path: str) -> ChunkEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> ChunkEncoder:
     """One encoder per Python worker, kept between its tasks."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, remembered)
