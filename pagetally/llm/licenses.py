@@ -1,5 +1,7 @@
 """Finds licence texts and notices in documents, with DataFrame functions only.
 
+Short notices are read by ``notices``. What follows is about longer texts.
+
 Texts and templates are sets of shingles. A template as long as ``n`` shingles is looked for
 in windows of ``2 n`` shingles that overlap by half, so any copy lies whole in a window. A
 window retrieves a template if they agree on the smallest hash in one of ``BANDS`` bands.
@@ -13,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetally.llm.license_texts import PASSAGES
+from pagetally.llm.notices import find_notices
+
 BANDS = 24
 SHINGLE = 5
 
-#: Licence notices and texts as projects state them.
+#: Licence notices and texts as projects state them. "BSD" is what all BSD licences share.
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", """Permission is hereby granted, free of charge, to any person
         obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software
@@ -28,10 +33,6 @@ TEMPLATES = {
         in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License."""],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", """This program is free
-        software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
-        published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-        version."""],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", """This work is licensed under a Creative Commons
         Attribution-NonCommercial 4.0 International License."""],
     "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -40,6 +41,7 @@ TEMPLATES = {
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer."""],
 }
+TEMPLATES |= {name: [*TEMPLATES.get(name, []), *own] for name, own in PASSAGES.items()}
 
 
 def words(text: Column) -> Column:
@@ -85,10 +87,11 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, co
     """``doc_id, license, containment, word`` for each licence found in each text of ``docs``.
 
     ``texts`` has one or more templates per licence, of five words or more (shorter ones are
-    never found). ``containment`` is the largest share of a template's shingles in one window,
-    ``contained`` at least, and ``word`` the number of the first such window's first word.
-    Case and punctuation don't count. Texts that are null, empty or shorter than five words
-    have no licence. Rows that share an id, or have none, are reported together; other
+    never found). Without it, the templates are ``TEMPLATES``, and notices count as well.
+    ``containment`` is the largest share of a template's shingles in one window, ``contained``
+    at least, and ``word`` the number of the first such window's first word. A notice has
+    containment 1 and the number of its own first word.
+    Case and punctuation don't count. Texts that are null or empty have no licence. Rows that share an id, or have none, are reported together; other
     columns are not read.
     """
     templates, marks = _templates(docs, TEMPLATES if texts is None else texts)
@@ -108,9 +111,11 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, co
     agrees = F.exists(F.sequence(F.lit(1), F.lit(BANDS)),
                       lambda b: F.array_min(F.transform("window", lambda x: F.xxhash64(x, b)))
                       == F.get(F.col("t.least"), b - 1))
-    return (marked.withColumn("start", F.explode(windows)).withColumn("start", F.col("start") * n)
+    found = (marked.withColumn("start", F.explode(windows)).withColumn("start", F.col("start") * n)
             .withColumn("window", window).where(agrees)
             .withColumn("w", F.slice("w", F.col("start") + 1, n * 2 + SHINGLE - 1)).withColumn("own", _shingles("w", False))
             .withColumn("containment", F.size(F.array_intersect("t.shingles", "own")) / n)
-            .where(F.col("containment") >= contained)
-            .groupBy("doc_id", "t.license").agg(F.max("containment").alias("containment"), F.min("start").alias("word")))
+            .where(F.col("containment") >= contained).select("doc_id", "t.license", "containment", F.col("start").alias("word")))
+    if texts is None:
+        found = found.unionByName(find_notices(docs).withColumn("containment", F.lit(1.0)))
+    return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))

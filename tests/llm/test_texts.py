@@ -148,6 +148,38 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (4, "Apache-2.0")}
 
 
+def test_license_notices(spark):
+    # Made-up sentences in the usual wordings.
+    header = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, " \
+             "either version {} of the License, or (at your option) any later version."
+    stated = {
+        "Licensed under the MIT License": {"MIT"},
+        "x = 1\n# SPDX-License-Identifier: MIT\ny": {"MIT"},
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR mit) AND Own-1.0": {"GPL-2.0", "MIT", "Own-1.0"},
+        header.format("General Public License", 2): {"GPL-2.0"},
+        header.format("General Public License", 3): {"GPL-3.0"},
+        header.format("Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        header.format("Affero General Public License", 3): {"AGPL-3.0"},
+        "licensed under version 2 of the GNU General Public License": {"GPL-2.0"},
+        "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": {"MPL-2.0"},
+        "This work is licensed under CC BY 4.0.": {"CC-BY-4.0"},
+        "Released under CC BY-SA 3.0": {"CC-BY-SA-3.0"},
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": {"CC-BY-NC-ND-4.0"},
+        "Dedicated to the public domain under CC0 1.0": {"CC0-1.0"},
+        "Released under the Unlicense.": {"Unlicense"},
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": {"Apache-2.0", "MIT"},
+        "Licensed under the MIT license. The GPL does not apply.": {"MIT"},
+        "License: GPLv3+": {"GPL-3.0"},
+        "Distributed under the 3-clause BSD license": {"BSD-3-Clause"},
+        "under the MIT": set(), "shared with MIT students; used by Apache": set(),
+        "x " * 70 + licenses.PASSAGES["LGPL-2.1"][0]: {"LGPL-2.1"},
+    }
+    found = collections.defaultdict(set)
+    for r in licenses.scan_licenses(spark.createDataFrame(enumerate(stated), "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert {text: found[i] for i, text in enumerate(stated)} == stated
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     path = scratch_path(spark, "test-none")
