@@ -3,8 +3,8 @@
 Short notices are read by ``notices``. What follows is about longer texts.
 
 Texts and templates are sets of shingles. A template as long as ``n`` shingles is looked for
-in windows of ``2 n`` shingles that overlap by half, so any copy lies whole in a window. A
-window retrieves a template if they agree on the smallest hash in one of ``BANDS`` bands.
+in windows of ``2 n`` shingles that start every ``n / 2``, so a copy lies whole in a window
+even if half as many words again were put into it. A window retrieves a template if they agree on the smallest hash in one of ``BANDS`` bands.
 Where at least 0.8 of a template lies in its window, the two share at least 0.8 / 2.2 of
 their shingles, so all bands miss it less than once in 50,000 times. What is retrieved counts
 only if the window holds 0.8 of the template's shingles, compared as text.
@@ -105,13 +105,15 @@ def scan_licenses(docs: DataFrame, texts: dict[str, list[str]] | None = None, co
     n = F.col("t.n")
     places = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
                       lambda i: F.array_contains(F.col("t.marks"), F.get(F.col("hashes"), i)))
-    number = lambda i: F.floor(i / n).cast("int")
-    windows = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(F.greatest(number(i) - 1, F.lit(0)), number(i)))))
+    step = F.greatest(F.floor(n / 2), F.lit(1)).cast("int")
+    number = lambda i: F.floor(i / step).cast("int")
+    windows = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
+        F.greatest(number(i - n * 2) + 1, F.lit(0)), number(i)))))
     window = F.slice("hashes", F.col("start") + 1, n * 2)
     agrees = F.exists(F.sequence(F.lit(1), F.lit(BANDS)),
                       lambda b: F.array_min(F.transform("window", lambda x: F.xxhash64(x, b)))
                       == F.get(F.col("t.least"), b - 1))
-    found = (marked.withColumn("start", F.explode(windows)).withColumn("start", F.col("start") * n)
+    found = (marked.withColumn("start", F.explode(windows)).withColumn("start", F.col("start") * step)
             .withColumn("window", window).where(agrees)
             .withColumn("w", F.slice("w", F.col("start") + 1, n * 2 + SHINGLE - 1)).withColumn("own", _shingles("w", False))
             .withColumn("containment", F.size(F.array_intersect("t.shingles", "own")) / n)

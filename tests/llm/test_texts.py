@@ -180,6 +180,14 @@ def test_license_notices(spark):
     assert {text: found[i] for i, text in enumerate(stated)} == stated
 
 
+def test_license_with_a_clause_put_in(spark):
+    own, clause = [f"t{i}" for i in range(84)], [f"c{i}" for i in range(40)]
+    rows = [(k, " ".join([*(f"a{i}" for i in range(k)), *own[:42], *clause, *own[42:], *(f"b{i}" for i in range(200))]))
+            for k in range(0, 160, 4)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {"own": [" ".join(own)]}).collect()
+    assert {r.doc_id: r.containment for r in got} == {k: 0.95 for k, _ in rows}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     path = scratch_path(spark, "test-none")
