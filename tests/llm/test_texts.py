@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.llm import exact, language, licenses, packing, pieces, simhash, substrings, token_files
-from pagetally.llm.tokens import ChunkEncoder, tokenizer_path
+from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,10 +98,12 @@ def test_packing_is_gapless_and_tight(documents):
 
 
 def test_token_files_round_trip(spark, documents):
+    from tokenizers import Tokenizer
     docs, texts = documents
     path, tokenizer = scratch_path(spark, "test-ids"), tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, path, tokenizer, block_ids=1000)
-    library, at = ChunkEncoder(tokenizer)._tokenizer, 0
+    library, at = Tokenizer.from_file(tokenizer), 0
+    library.encode_special_tokens = True
     got = {r.doc_id: r for r in token_files.read_token_files(spark, path).collect()}
     for i in sorted(texts):
         ids = [*library.encode(texts[i] or "", add_special_tokens=False).ids, 2]
