@@ -21,14 +21,23 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), WHITE, " ")
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the normalised text."""
+    return F.unhex(F.sha2(normalised(), 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest``: the SHA-256 of every normalised text."""
-    return docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(normalised(), 256)).alias("digest"))
+    """``doc_id, digest, row`` of every text; ``row`` is a number of its own, which changes if
+    the result is computed again."""
+    return docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row"))
 
 
 def grouped(digests: DataFrame) -> DataFrame:
-    """``digest, keep_id, n`` of every different digest: its smallest id and its rows."""
-    return digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
+    """``digest, keep_id, keep_row, n`` of every different digest: the row with the smallest id,
+    and how many there are. Rows without id come last."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    return (digests.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n"))
+            .select("digest", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"), "n"))
 
 
 def _keys(digests: pd.Series) -> np.ndarray:
@@ -64,18 +73,23 @@ def add_batch(snapshot: DataFrame, kept_texts: DataFrame, batch: DataFrame, new_
 
     ``snapshot`` and ``batch`` come from ``grouped``; ``kept_texts`` and ``new_texts`` are the
     ``doc_id, text`` rows behind them. ``known`` has each batch group whose text the snapshot
-    holds, with the ``old_id`` kept there and its ``old_n`` rows; ``fresh`` has the others.
+    holds, with the ``old_id`` and ``old_row`` kept there and its ``old_n`` rows; ``fresh`` has the others.
     Digests are spread over buckets of about ``per_bucket``, which bounds each filter.
     """
     buckets = 1 + max(snapshot.count(), batch.count()) // per_bucket
     maybe = screened(batch, snapshot_filters(snapshot, buckets), buckets)
-    old = snapshot.select("digest", F.col("keep_id").alias("old_id"), F.col("n").alias("old_n"))
+    old = snapshot.select("digest", F.col("keep_id").alias("old_id"), F.col("keep_row").alias("old_row"),
+                          F.col("n").alias("old_n"))
     pairs = stored(batch.join(maybe, "digest", "left_semi").join(old, "digest"), "matches")
-    # One text per group and side is fetched for the comparison.
-    new_text = new_texts.join(pairs.select(F.col("keep_id").alias("doc_id"), "digest"), "doc_id")
-    old_text = kept_texts.join(pairs.select(F.col("old_id").alias("doc_id"), "digest"), "doc_id")
-    same = (new_text.select("digest", normalised().alias("a"))
-            .join(old_text.select("digest", normalised().alias("b")), "digest").where("a = b").select("digest"))
+
+    def one_text(texts: DataFrame, kept: str, name: str) -> DataFrame:
+        """The text of the row that each group keeps; ids may repeat or be missing."""
+        own = texts.select(F.col("doc_id").cast("long").alias("id"), text_digest().alias("d"), normalised().alias("t"))
+        return (own.join(pairs, (F.col("d") == F.col("digest")) & F.col("id").eqNullSafe(F.col(kept)), "left_semi")
+                .groupBy(F.col("d").alias("digest")).agg(F.any_value("t").alias(name)))
+
+    same = (one_text(new_texts, "keep_id", "a").join(one_text(kept_texts, "old_id", "b"), "digest")
+            .where("a = b").select("digest"))
     known = stored(pairs.join(same, "digest", "left_semi"), "known")
     return known, batch.join(known, "digest", "left_anti")
 
@@ -85,23 +99,34 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
     Texts are equal if they are the same once each run of ASCII white space is one space; of
     equal texts the row with the smallest ``doc_id`` stays, and ``group_size`` counts them
-    all. The rows in the lower half of the id range are taken as the snapshot, the others as
-    a new batch. Null texts count as empty. Rows without id only stay (as ``keep_id`` null)
-    if no equal text has an id; rows that repeat an id share its fate. Other columns are not
-    read.
+    all. Of rows that repeat an id and a text, one stays. The rows in the lower half of the id range are taken as the snapshot, the others as
+    a new batch. Null texts count as empty. A row without id only stays (as ``keep_id`` null)
+    if no equal text has an id. Other columns are not read.
     """
     ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     middle = ((ends.low or 0) + (ends.high or 0)) // 2
     late = F.coalesce(F.col("doc_id") > middle, F.lit(True))
     digests = stored(text_digests(docs).withColumn("late", late), "digests")
     snapshot, batch = (stored(grouped(digests.where(x)), "groups") for x in (~F.col("late"), F.col("late")))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset=["doc_id"])
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     known, fresh = add_batch(snapshot, texts.where(~late), batch, texts.where(late))
     total = (F.coalesce("more", F.lit(0)) + F.col("n")).alias("group_size")
     groups = (snapshot.join(known.select("digest", F.col("n").alias("more")), "digest", "left")
-              .select("digest", F.lit(False).alias("late"), "keep_id", total)
-              .unionByName(known.select("digest", F.lit(True).alias("late"), F.col("old_id").alias("keep_id"),
+              .select("digest", F.lit(False).alias("late"), "keep_id", "keep_row", total)
+              .unionByName(known.select("digest", F.lit(True).alias("late"), F.col("old_id").alias("keep_id"), F.col("old_row").alias("keep_row"),
                                         (F.col("n") + F.col("old_n")).alias("group_size")))
-              .unionByName(fresh.select("digest", F.lit(True).alias("late"), "keep_id", F.col("n").alias("group_size"))))
+              .unionByName(fresh.select("digest", F.lit(True).alias("late"), "keep_id", "keep_row", F.col("n").alias("group_size"))))
     return digests.join(groups, ["digest", "late"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each different text: the one that ``deduplicate`` keeps."""
+    rows = (deduplicate(docs).groupBy(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
+            .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("n")).where("not stays or n > 1"))
+    rows = stored(rows, "copies")
+    keyed = docs.withColumn("text_digest", text_digest())
+    same = (F.col("text_digest") == F.col("own_digest")) & F.col("doc_id").cast("long").eqNullSafe(F.col("own_id"))
+    # Rows that share id and text can't be told apart by a join.
+    again = keyed.join(rows.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text_digest"])
+    return keyed.join(rows, same, "left_anti").unionByName(again).select(docs.columns)

@@ -8,7 +8,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.common import Words, slices, stored
@@ -19,8 +19,13 @@ _LOWER[65:91] += 32
 _SEED = 42
 
 
+def _text_hash() -> Column:
+    """Tells rows apart that share an id."""
+    return F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
+
+
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (a 64-bit long) of every text.
+    """``doc_id, fingerprint, text_hash`` of every text; the fingerprint is a 64-bit long.
 
     A-Z become lower case; the text's words, split at ASCII white space, form shingles of
     ``shingle`` words joined by one space, repeats included. Each shingle's XXH64 (seed 42)
@@ -31,10 +36,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 bits = _fingerprints(part["text"], shingle)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(bits.view(np.int64))],
-                                                 names=["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(bits.view(np.int64)), part["text_hash"]],
+                                                 names=["doc_id", "fingerprint", "text_hash"])
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash")).mapInArrow(
+        run, "doc_id long, fingerprint long, text_hash string")
 
 
 def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -124,6 +129,21 @@ def _forest(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
         yield links(*map(np.concatenate, zip(*kept)))
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``doc_id, fingerprint, text_hash, first`` of every row; ``first`` is the ``doc_id`` and
+    ``text_hash`` of the group's first row, rows without id last."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    groups = prints.groupBy("fingerprint").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    joined = components(link_close(groups.select("fingerprint", F.col("fingerprint").alias("id")), distance))
+    # Most fingerprints are close to no other and need no common first row.
+    linked = groups.join(joined, F.col("fingerprint") == F.col("node")).select("fingerprint", "component", "first")
+    common = linked.groupBy("component").agg(F.min("first").alias("common"))
+    better = linked.join(common, "component").select("fingerprint", "common")
+    classes = groups.join(better, "fingerprint", "left").select("fingerprint", F.coalesce("common", "first").alias("first"))
+    return prints.join(classes, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row of ``docs``.
 
@@ -132,17 +152,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     included. Equal fingerprints are brought together first, so a group of copies counts
     once in the search. Empty and null texts share fingerprint 0 and are linked like any
     other. Rows without id are linked too but name no component unless it has no other row;
-    then it is null. Repeated ids give a row each. Other columns are not read.
+    then it is null. Repeated ids give a row each, and don't link different texts. Other
+    columns are not read.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    # The fingerprint itself names a group of rows without any id.
-    named = groups.select("fingerprint", F.coalesce("id", F.lit(2 ** 62) + F.col("fingerprint").bitwiseAND(
-        F.lit(2 ** 62 - 1))).alias("id"), F.col("id").isNull().alias("unnamed"))
-    joined = components(link_close(named, distance))
-    classes = (named.join(joined, F.col("id") == F.col("node"), "left")
-               .select("fingerprint", F.coalesce("component", "id").alias("component")))
-    names = named.where("unnamed").select(F.col("id").alias("component"), F.lit(True).alias("unnamed"))
-    result = prints.join(classes, "fingerprint").join(names, "component", "left")
-    return result.select("doc_id", "fingerprint", F.when(F.col("unnamed").isNull(), F.col("component"))
-                         .alias("component_id"))
+    return _grouped(docs, shingle, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The first row of each group of near duplicates, by ``doc_id`` and then by a hash of the
+    text. Rows that share both all stay or go, so exact copies should be taken out before."""
+    gone = (_grouped(docs, shingle, distance)
+            .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))))
+            .select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")))
+    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("own_id")) & (_text_hash() == F.col("own_hash")),
+                     "left_anti")

@@ -77,6 +77,20 @@ def test_exact_duplicates(documents):
                    for text, ids in groups.items() for i in ids}
 
 
+def test_copies_with_repeated_and_missing_ids(spark):
+    # Made up: an id with two texts, a row delivered twice, rows without id.
+    long = [" ".join(f"{c}{i}" for i in range(300)) for c in "abcde"]
+    rows = [(1, long[0]), (9, long[0]), (9, long[1]), (3, long[2]), (3, long[2]), (None, long[0]), (None, long[3]), (None, long[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = exact.deduplicate(docs).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in found if r.kept) == [(0, 0, 2), (1, 1, 3), (3, 3, 2), (9, 9, 1)]
+    once = [(1, long[0]), (3, long[2]), (9, long[1]), (None, long[3])]
+    assert sorted(map(tuple, exact.without_copies(docs).collect()), key=str) == sorted(once, key=str)
+    near = [*once, (9, long[0] + " more"), (None, long[1] + " more")]
+    left = simhash.without_near_copies(spark.createDataFrame(near, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(once, key=str)
+
+
 def test_packing_is_gapless_and_tight(documents):
     from tokenizers import Tokenizer
     docs, texts = documents
