@@ -17,6 +17,8 @@ from pagetally.llm.components import components
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEED = 42
+#: Fingerprints that are searched together before their bucket is split.
+BUCKET = 10_000
 
 
 def _text_hash() -> Column:
@@ -70,22 +72,42 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     return out
 
 
-def link_close(prints: DataFrame, distance: int = 4) -> DataFrame:
+def _blocks(bits: list[int], n: int) -> list[int]:
+    """``bits`` cut into ``n`` masks of about the same size."""
+    cuts = np.linspace(0, len(bits), n + 1).round().astype(int)
+    return [sum(1 << x for x in bits[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def buckets(prints: DataFrame, distance: int = 4, most: int = BUCKET) -> DataFrame:
+    """``key, fingerprint, id``: rows of ``prints(id, fingerprint)`` in buckets, so that any two
+    fingerprints at most ``distance`` bits apart share one.
+
+    The 64 bits are cut into ``distance + 2`` blocks. Two close fingerprints agree on two
+    blocks at least, so they meet in the bucket of one pair of blocks. Where that has over
+    ``most`` rows, its other bits are cut into ``distance + 1`` blocks, of which the two agree
+    on one at least, and each gives a bucket of its own.
+    """
+    pairs = [x | y for x, y in combinations(_blocks(list(range(64)), distance + 2), 2)]
+    signed = lambda m: F.lit(m - 2 ** 64 if m >= 2 ** 63 else m)
+    key = lambda i, m: F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(signed(m)))
+    finer = [[pair | m for m in _blocks([x for x in range(64) if not pair >> x & 1], distance + 1)] for pair in pairs]
+    found = prints.select("fingerprint", "id", F.posexplode(F.array(*[key(i, m) for i, m in enumerate(pairs)])).alias("pair", "key"))
+    large = found.groupBy("key").count().where(F.col("count") > most).select("key", F.lit(True).alias("large"))
+    parts = F.lit(None)
+    for i, masks in enumerate(finer):
+        parts = F.when(F.col("pair") == i, F.array(*[key(len(pairs) + i * len(masks) + k, m) for k, m in enumerate(masks)])).otherwise(parts)
+    return (found.join(large, "key", "left")
+            .select(F.explode(F.when(F.col("large"), parts).otherwise(F.array("key"))).alias("key"), "fingerprint", "id"))
+
+
+def link_close(prints: DataFrame, distance: int = 4, most: int = BUCKET) -> DataFrame:
     """``a, b`` links that join all ``fingerprint`` values of ``prints(id, fingerprint)``
     at most ``distance`` bits apart into the same groups as all such pairs would.
 
-    The 64 bits are cut into ``distance + 2`` blocks. Two close fingerprints agree on two
-    blocks at least, so they meet in the bucket of one pair of blocks, where their distance
-    is counted. A bucket gives a spanning forest of its close pairs, never all pairs.
-    ``prints`` needs each fingerprint once.
+    Distances are counted within ``buckets``. A bucket gives a spanning forest of its close
+    pairs, never all pairs. ``prints`` needs each fingerprint once.
     """
-    cuts = np.linspace(0, 64, distance + 3).round().astype(int)
-    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    masks = [x | y for x, y in combinations(blocks, 2)]
-    signed = [m - 2 ** 64 if m >= 2 ** 63 else m for m in masks]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    return (prints.select(F.explode(keys).alias("key"), "fingerprint", "id")
-            .repartition("key").sortWithinPartitions("key", "fingerprint")
+    return (buckets(prints, distance, most).repartition("key").sortWithinPartitions("key", "fingerprint")
             .mapInArrow(lambda batches: _forest(batches, distance), "a long, b long"))
 
 

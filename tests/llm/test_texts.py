@@ -67,6 +67,20 @@ def test_near_duplicates(documents):
     assert got == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_large_buckets_are_split_without_losing_pairs(spark):
+    random = np.random.default_rng(2)
+    # Equal in the first two blocks of bits, so all of them share a bucket; half are 4 bits from another one.
+    some = random.integers(0, 2 ** 42, 1000, np.uint64) << np.uint64(22)
+    near = some.copy()
+    for k in range(4):
+        near ^= np.uint64(1) << (22 + 10 * k + random.integers(0, 10, 1000)).astype(np.uint64)
+    rows = [(x, x) for x in np.concatenate([some, near]).view(np.int64).tolist()]
+    prints = spark.createDataFrame(rows, "id long, fingerprint long")
+    assert simhash.buckets(prints, most=500).groupBy("key").count().agg(F.max("count")).first()[0] <= 500
+    links = {frozenset(r) for r in simhash.link_close(prints, most=500).collect()}
+    assert links >= {frozenset(x) for x in zip(some.view(np.int64).tolist(), near.view(np.int64).tolist())}
+
+
 def test_exact_duplicates(documents):
     docs, texts = documents
     groups = collections.defaultdict(list)
