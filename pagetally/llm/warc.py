@@ -45,12 +45,13 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, archive_
                                   F.octet_length(payload).alias("size")), "payloads")
     latest = (digests.where((F.col("size") >= revisit_bytes) & F.col("page_id").isNotNull())
               .groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    revisits = digests.join(latest, "digest").where("page_id < original").select("page_id", "original").distinct()
+    revisits = digests.join(latest, "digest").where("page_id < original").select("page_id", "digest", "original").distinct()
     size = digests.agg(F.avg("size")).first()[0]
 
     end = "\r\n"
     page = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    page = page.join(revisits, "page_id", "left").withColumn("capture", F.expr("uuid()"))
+    # An id may repeat with other payloads, which aren't revisits.
+    page = page.withColumn("digest", F.sha1(F.col("payload").cast("binary"))).join(revisits, ["page_id", "digest"], "left").withColumn("capture", F.expr("uuid()"))
     name = lambda kind: F.concat(F.lit(f"<urn:{kind}:"), F.coalesce(F.col("page_id").cast("string"), "capture"), F.lit(">"))
     url = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"), " ", "%20")
     target = F.coalesce(F.concat(F.lit("WARC-Target-URI: "), url, F.lit(end)), F.lit(""))

@@ -29,6 +29,17 @@ def test_archives_round_trip(spark):
     assert len(got) == len(pages)
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark):
+    # Made-up pages: both payloads of page 1 occur again later, a third doesn't.
+    pages = [(1, "u", "a"), (1, "u", "b"), (1, "u", "only here"), (2, "u", "a"), (3, "u", "b")]
+    path = scratch_path(spark, "test-warc")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = warc.read_archives(spark, path).where("type in ('response', 'revisit')").collect()
+    assert sorted((r.type, r.refers_to or "", bytes(r.payload).decode()) for r in got) == [
+        ("response", "", "a"), ("response", "", "b"), ("response", "", "only here"),
+        ("revisit", "<urn:response:2>", ""), ("revisit", "<urn:response:3>", "")]
+
+
 def test_filter_knows_its_members():
     keys = np.unique(np.random.default_rng(3).integers(0, 2 ** 63, 50_000).astype(np.uint64))
     built = build(keys)
