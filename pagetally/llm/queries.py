@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import exact, language, licenses, neighbours, packing, pieces, simhash, substrings, token_files, warc
+from pagetally.llm import exact, language, licenses, neighbours, packing, pieces, quality, simhash, substrings, token_files, warc
 from pagetally.llm.common import WHITE, read_table
 from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import scratch_path
@@ -88,3 +88,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures of length, repetition and distance from its language."""
+    docs = read_table(spark, folder, "documents")
+    return quality.judge(docs, quality.learn_references(docs))
