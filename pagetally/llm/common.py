@@ -14,6 +14,7 @@ from pagetally.session import scratch_path
 
 #: ASCII white space, which separates words everywhere in this subpackage.
 WHITE = "[\\x20\\x09-\\x0D]+"
+WHITE_CHARS = " \t\n\x0b\f\r"
 _IS_WHITE = np.zeros(256, bool)
 _IS_WHITE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -40,6 +41,12 @@ def id_or_first(name: str = "doc_id") -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID))
 
 
+def words_of(text: Column) -> Column:
+    """The maximal runs of other characters than white space; null text has none."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), WHITE_CHARS, " " * len(WHITE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``most_bytes`` of text each (one row at least),
     which bounds the memory of whatever is computed per byte or word."""

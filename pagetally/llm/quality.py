@@ -15,19 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: ASCII white space, which separates words.
-WHITE = " \t\n\x0b\f\r"
+from pagetally.llm.common import WHITE_CHARS, words_of
+
 SYMBOLS = "#*$%&|<>"
 #: Unicode classes that characters are counted by, in this order; the rest is the last class.
 CLASSES = ["\\p{Ll}", "[\\x20\\x09-\\x0D]", "\\p{Lu}", "\\p{N}", "\\p{P}"]
 
 
-def words_of(text: Column) -> Column:
-    """The maximal runs of other characters than white space; null text has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), WHITE, " " * len(WHITE))
-    return F.array_remove(F.split(spaced, " "), "")
-
-
 def with_classes(docs: DataFrame) -> DataFrame:
     """Adds ``classes``, how many characters of ``text`` each class has.
 
@@ -54,8 +48,9 @@ def learn_references(docs: DataFrame, common: float = 0.002) -> DataFrame:
     chars = sum(F.col(s) for s in classes.columns[1:])
     classes = classes.where(chars > 0).select("lang", F.array(*[F.col(s) / chars for s in classes.columns[1:]]).alias("classes"))
     counts = texts.select("lang", F.explode(words_of(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
-    # Both uses of the counts are the same plan, so Spark counts once.
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    # Both uses of the counts are the same plan, so Spark counts once. The totals have a row per
+    # language; broadcasting them leaves the words of a common language spread over all tasks.
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     often = (counts.join(totals, "lang").where(F.col("count") >= common * F.col("total"))
              .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", F.col("count") / F.col("total")))).alias("words")))
     return classes.join(often, "lang", "left").select(
@@ -151,7 +146,7 @@ def judge(docs: DataFrame, references: DataFrame, least_words: int = 10, most_re
              .withColumn("_words", words_of(F.col("text")))
              .withColumn("_lines", lines)
              .withColumn("n_words", F.size("_words").cast("long"))
-             .withColumn("word_chars", F.length(F.translate(text, WHITE, "")).cast("long"))
+             .withColumn("word_chars", F.length(F.translate(text, WHITE_CHARS, "")).cast("long"))
              .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
              .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")))
     found = _with_repeats(found, 5).withColumn("base_failed", (F.col("n_words") < least_words) | (
