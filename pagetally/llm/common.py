@@ -65,16 +65,17 @@ class Words:
 
     ``data`` holds the UTF-8 bytes of all rows, ``offsets`` each row's first byte and the
     end; ``starts``, ``ends`` and ``rows`` have an entry per word, and row ``r`` owns the
-    words ``first[r]`` to ``first[r + 1] - 1``. A null text has no words.
+    words ``first[r]`` to ``first[r + 1] - 1``. A null text has no words. ``apart`` says of each
+    byte whether it separates words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, apart: np.ndarray = _IS_WHITE):
         texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
         _, offsets, data = texts.buffers()
         self.offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] \
             if len(texts) else np.zeros(1, np.int64)
         self.data = np.frombuffer(data or b"", np.uint8)[:self.offsets[-1]]
-        solid = ~_IS_WHITE[self.data]
+        solid = ~apart[self.data]
         heads = self.offsets[:-1][np.diff(self.offsets) > 0]
         begin, end = solid.copy(), solid.copy()
         begin[1:] &= ~solid[:-1]

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import (exact, filter_audit, language, licenses, neighbours, packing, pieces, quality, simhash, substrings,
-                           token_files, warc)
+from pagetally.llm import (exact, filter_audit, language, lexical, licenses, neighbours, packing, pieces, quality, simhash,
+                           substrings, token_files, warc)
 from pagetally.llm.common import WHITE, read_table
 from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import scratch_path
@@ -91,6 +91,11 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item's words."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five text filters removes per language, in each order of the filters."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
