@@ -62,6 +62,10 @@ class RoundTables:
                     del self._written[i]
                     break
 
+    def clear(self) -> None:
+        """Deletes all tables written so far that ``drop`` has not deleted."""
+        self.drop(*[out for out, _ in self._written])
+
 
 def unsettled() -> RuntimeError:
     """What a loop raises that reaches its round limit: its values aren't final yet."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import normalize_word
+from pagetally.operators.edits import one_edit_pairs
 from pagetally.operators.relational import count_by_key, integer_summary, summary_rows, top_n
 from pagetally.operators.text import normalize_tokens, remove_stopwords, title_words, tokenize
 from pagetally.sources import tables
@@ -136,6 +137,17 @@ def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("pages") >= 2))
 
 
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of titles that one inserted, deleted or replaced character turns into each other,
+    once surrounding U+0000..U+0020 and case are ignored: ``title_a, title_b, pages_a, pages_b``."""
+    keys = (tables.page_titles(spark, tables_dir).where(F.col("title").isNotNull())
+            .select(normalize_word("title").alias("text")).where(F.col("text") != "")
+            .groupBy("text").agg(F.count(F.lit(1)).alias("pages")))
+    named = [keys.select(F.col("text").alias(f"title_{x}"), F.col("pages").alias(f"pages_{x}")) for x in "ab"]
+    pairs = one_edit_pairs(keys.select("text")).toDF("title_a", "title_b")
+    return pairs.join(named[0], "title_a").join(named[1], "title_b").select("title_a", "title_b", "pages_a", "pages_b")
+
+
 # --- Reference SQL (DuckDB) for the default delimiter set and stop-word list ---------------
 # Used by the tests to check the jobs. DuckDB's lower() maps İ to a bare i and never
 # yields the final sigma ς, so both mappings are applied before lower-casing.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from pagetally.sources.layers import LayeredTable, read_folder
 
 
 class BatchFolders:
@@ -18,24 +18,21 @@ class BatchFolders:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All rows written so far, with their ``batch_id`` (empty before the first batch)."""
-        try:
-            return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+        return read_folder(spark, self.root, f"{schema}, batch_id BIGINT")
+
 
+class KeyedUpdates:
+    """A keyed table kept current by the rows that each micro-batch changed.
 
-class KeyedUpdates(BatchFolders):
-    """A keyed table kept as the update rows of every batch; a key's current row is the
-    one from its latest batch. Each batch writes only the rows it changed."""
+    Each batch is a layer of a ``LayeredTable``, so a replayed batch changes nothing and reading
+    does not slow down with the number of batches.
+    """
 
     def __init__(self, root: str, keys: list[str]):
-        super().__init__(root)
-        self.keys = keys
+        self._table = LayeredTable(root, keys)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self._table.put(df, f"batch {batch_id}")
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        updates = self.read(spark, schema)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (updates.withColumn("_r", F.row_number().over(latest))
-                .where(F.col("_r") == 1).drop("_r", "batch_id"))
+        return self._table.current(spark, schema)
