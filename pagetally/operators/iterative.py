@@ -18,6 +18,8 @@ matter, ``links``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,35 +147,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.select("page_id", "component")
 
 
+def reach(starts: DataFrame, edges: DataFrame, tables: RoundTables, by: tuple[str, ...] = (),
+          max_rounds: int = 100_000) -> DataFrame:
+    """All pages that links lead to from ``starts(page_id)``, with the fewest ``hops`` (0 for the
+    starts themselves).
+
+    With ``by``, pages and edges also have those columns, each page with one value of them, and
+    only links with the same values as their source are followed: many separate searches in one.
+
+    Each round follows the links of the pages that the last one found and writes only the new
+    pages. All rounds are read together; after every 32 they are merged into one table.
+    """
+    found = [tables.cut(starts.select("page_id", *by, F.lit(0).alias("hops")))]
+    for round_no in range(1, max_rounds + 1):
+        known = reduce(DataFrame.unionByName, found)
+        new, seen = tables.observe(
+            found[-1].select(F.col("page_id").alias("src"), *by).join(edges, on=["src", *by])
+            .select(F.col("dst").alias("page_id"), *by).distinct()
+            .join(known.select("page_id"), on="page_id", how="left_anti")
+            .select("page_id", *by, F.lit(round_no).alias("hops")), pages=F.count(F.lit(1)))
+        if not seen.pages:
+            tables.drop(new)
+            return known
+        if len(found) == 32:
+            whole = tables.cut(known)
+            tables.drop(*found)
+            found = [whole]
+        found.append(new)
+    raise unsettled()
+
+
 def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000,
              tables: RoundTables | None = None) -> DataFrame:
     """Fewest links from ``origin`` to every reachable page: ``page_id, hops``.
 
-    Level-synchronous breadth-first search: each round expands only the newest frontier
-    and keeps the pages not reached before (an anti join with the visited set). The
-    result is a table of ``tables`` when given, so the caller can drop it after use.
+    The result reads tables of ``tables`` when given, so the caller can delete them after use.
     """
-    spark = edges.sparkSession
-    tables = tables or RoundTables(spark, "hops")
     e = edges.select("src", "dst").distinct().persist()
-    visited = spark.createDataFrame([(origin, 0)], "page_id BIGINT, hops INT")
-    frontier = visited
-    for round_no in range(1, max_rounds + 1):
-        reached, seen = tables.observe(frontier.select(F.col("page_id").alias("src")).join(e, on="src")
-                                       .select(F.col("dst").alias("page_id")).distinct()
-                                       .join(visited, on="page_id", how="left_anti")
-                                       .select("page_id", F.lit(round_no).cast("int").alias("hops")),
-                                       pages=F.count(F.lit(1)))
-        if not seen.pages:
-            tables.drop(reached, frontier)
-            break
-        grown = tables.cut(visited.unionByName(reached))
-        tables.drop(visited, frontier)
-        visited, frontier = grown, reached
-    else:
-        raise unsettled()
+    start = edges.sparkSession.createDataFrame([(origin,)], "page_id BIGINT")
+    hops = reach(start, e, tables or RoundTables(edges.sparkSession, "hops"), max_rounds=max_rounds)
     e.unpersist()
-    return visited
+    return hops
 
 
 # --- Rank propagation ----------------------------------------------------------------------
