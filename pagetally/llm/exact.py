@@ -16,6 +16,10 @@ from pagetally.llm.common import WHITE, stored
 from pagetally.llm.filters import build, may_contain
 
 
+#: Matched digests are marked in a table of up to ``2 ** 18`` rows of 64 bits.
+MARK_BITS = 18
+
+
 def normalised(text: str = "text") -> Column:
     """The text with each run of ASCII white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), WHITE, " ")
@@ -67,6 +71,22 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket")
 
 
+def _mark_of(digest: str) -> Column:
+    return F.shiftright(F.xxhash64(digest), 64 - MARK_BITS)
+
+
+def _bit_of(digest: str) -> Column:
+    return F.xxhash64(digest).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _marks(digests: DataFrame) -> DataFrame:
+    """``mark, bits``: one bit for each of the digests, to tell most other texts apart before
+    they are moved. At most ``2 ** MARK_BITS`` rows, whatever the number of digests, so it can
+    go to every task; with very many digests it lets more texts through."""
+    return F.broadcast(digests.groupBy(_mark_of("digest").alias("mark"))
+                       .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of("digest"))).alias("bits")))
+
+
 def add_batch(snapshot: DataFrame, kept_texts: DataFrame, batch: DataFrame, new_texts: DataFrame,
               per_bucket: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Screens a batch's groups against a snapshot's: ``(known, fresh)``.
@@ -82,9 +102,12 @@ def add_batch(snapshot: DataFrame, kept_texts: DataFrame, batch: DataFrame, new_
                           F.col("n").alias("old_n"))
     pairs = stored(batch.join(maybe, "digest", "left_semi").join(old, "digest"), "matches")
 
+    marks = _marks(pairs)
+
     def one_text(texts: DataFrame, kept: str, name: str) -> DataFrame:
         """The text of the row that each group keeps; ids may repeat or be missing."""
         own = texts.select(F.col("doc_id").cast("long").alias("id"), text_digest().alias("d"), normalised().alias("t"))
+        own = own.join(marks, _mark_of("d") == F.col("mark")).where(F.getbit("bits", _bit_of("d")) == 1)
         return (own.join(pairs, (F.col("d") == F.col("digest")) & F.col("id").eqNullSafe(F.col(kept)), "left_semi")
                 .groupBy(F.col("d").alias("digest")).agg(F.any_value("t").alias(name)))
 
@@ -125,8 +148,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     rows = (deduplicate(docs).groupBy(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
             .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("n")).where("not stays or n > 1"))
     rows = stored(rows, "copies")
-    keyed = docs.withColumn("text_digest", text_digest())
-    same = (F.col("text_digest") == F.col("own_digest")) & F.col("doc_id").cast("long").eqNullSafe(F.col("own_id"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_digest().alias("text_digest"))
+    same = (F.col("text_digest") == F.col("own_digest")) & F.col("id").eqNullSafe(F.col("own_id"))
     # Rows that share id and text can't be told apart by a join.
-    again = keyed.join(rows.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text_digest"])
-    return keyed.join(rows, same, "left_anti").unionByName(again).select(docs.columns)
+    again = keyed.join(rows.where("stays"), same, "left_semi").dropDuplicates(["id", "text_digest"])
+    return keyed.join(rows, same, "left_anti").unionByName(again).select("row.*")

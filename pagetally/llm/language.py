@@ -21,6 +21,8 @@ from pagetally.llm.hashing import mixed
 
 #: Words remembered per task; beyond it, the memory starts afresh.
 REMEMBERED = 400_000
+#: Longer words aren't remembered: in text with few spaces, they are nearly whole texts.
+LONGEST = 32
 #: What a character no language has seen costs: one of so many.
 _CHARACTERS = 2 ** 14
 #: Short texts are judged as if so many further characters had the language's usual cost.
@@ -193,6 +195,9 @@ def costs(models: LanguageModels):
                 for w, own in zip(new, plain):
                     remembered[w] = next(values).tobytes() if own else bytes(4 * width)
                 found = list(map(remembered.get, words))
+                for w in new:
+                    if len(w) > LONGEST:
+                        del remembered[w]
             if found:
                 totals[row] = np.frombuffer(b"".join(found), np.float32).reshape(-1, width).sum(0, np.float64)
         n = totals[:, -1]

@@ -23,6 +23,8 @@ _SPACE = "▁"
 
 #: Stretches remembered per Python worker; beyond it, the memory starts afresh.
 REMEMBERED = 1_000_000
+#: Longer stretches aren't remembered: in text with few spaces, they are nearly whole texts.
+LONGEST = 32
 
 
 class PieceModel:
@@ -111,8 +113,9 @@ class PieceModel:
         if None in found:
             for i, ids in enumerate(found):
                 if ids is None:
-                    ids = self._known.get(parts[i])
-                    found[i] = self._known[parts[i]] = ids or self._stretch(_SPACE + parts[i])
+                    found[i] = self._known.get(parts[i]) or self._stretch(_SPACE + parts[i])
+                    if len(parts[i]) <= LONGEST:
+                        self._known[parts[i]] = found[i]
         first, last = (np.uint32(x).tobytes() for x in self._ends)
         return np.frombuffer(b"".join([first, *found, last]), "<u4")
 

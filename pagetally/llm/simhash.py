@@ -186,5 +186,5 @@ def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     gone = (_grouped(docs, shingle, distance)
             .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))))
             .select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")))
-    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("own_id")) & (_text_hash() == F.col("own_hash")),
-                     "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), _text_hash().alias("hash"))
+    return rows.join(gone, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash")), "left_anti").select("row.*")

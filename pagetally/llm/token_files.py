@@ -134,8 +134,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(BLOCK).parquet(path)
-    # One row per part, so that one task can add them up.
+    # One row per part, so that one task can add them up and every task can have them all.
     parts = blocks.groupBy("part").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, x) -> a + x)")).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    return blocks.join(parts.select("part", before.alias("before")), "part").mapInArrow(
+    return blocks.join(F.broadcast(parts.select("part", before.alias("before"))), "part").mapInArrow(
         run, "doc_id long, start long, ids binary")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +16,11 @@ from pagetally.llm.common import slices
 
 #: Pieces remembered per Python worker; beyond it, the later half is forgotten. Common pieces
 #: turn up early, so they stay.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Longer pieces are encoded anew each time: in text with few spaces, pieces are nearly whole texts.
+LONGEST = 32
 #: ASCII punctuation that a tokenizer never joins to a letter before it.
 _TAIL = "!\"#$%&()*,-./:;?@[]^_`{|}~"
-_TOGETHER = 100
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,6 +28,64 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Stands for pieces that white space begins or ends. No id has these bytes, nor do two side by side.
+_UNSURE = b"\xff" * 4
+
+
+@functools.lru_cache(None)
+def _packer(n: int) -> struct.Struct:
+    return struct.Struct(f"<{n}I")
+
+
+class _Pieces(dict):
+    """The ids of pieces with a space before them, worked out when first asked for."""
+
+    def __init__(self, tokenizer, remembered: int):
+        super().__init__()
+        self._tokenizer, self._remembered, self._tails = tokenizer, remembered, {}
+        # How the tokenizer spells Latin letters, and what it puts before a word after a space, by
+        # the time it merges. İ becomes two characters and is left out.
+        letters = [c for c in map(chr, range(0x180)) if c.isalpha() and c != "\u0130"]
+        self._mark = self._spelled(" a")[:-1]
+        self._letters = str.maketrans({c: self._spelled(f" {c}")[len(self._mark):] for c in letters})
+        self._plain = re.compile(f"[{''.join(letters)}]+").fullmatch
+
+    def _spelled(self, text: str) -> str:
+        normal = self._tokenizer.normalizer
+        return "".join(x for x, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(text) if normal else text))
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._plain(piece):
+            # Such a word is never split, so the merges can be asked for at once.
+            found = [x.id for x in self._tokenizer.model.tokenize(self._mark + piece.translate(self._letters))]
+            ids = _packer(len(found)).pack(*found)
+        elif not piece or piece[0].isspace() or piece[-1].isspace():
+            ids = _UNSURE
+        else:
+            head = piece.rstrip(_TAIL)
+            tail = piece[len(head):]
+            if tail and head and head[-1].lower().isalpha():
+                if tail not in self._tails:
+                    if len(self._tails) > 10_000:
+                        self._tails.clear()
+                    self._tails[tail] = self.whole(f"a{tail}")[len(self.whole("a")):]
+                ids = self[head] + self._tails[tail]
+            else:
+                ids = self.whole(f" {piece}")
+        if len(piece) <= LONGEST:
+            self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Keeps the earlier half once there are too many."""
+        if len(self) > self._remembered:
+            for piece in list(itertools.islice(self, self._remembered // 2, None)):
+                del self[piece]
+
+
 class ChunkEncoder:
     """Encodes texts with a ``tokenizers`` file exactly as the library does, but faster.
 
@@ -40,56 +101,20 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes | None] = {}
-        self._remembered = remembered
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, new: set[str]) -> None:
-        """Remembers the ids of each piece with a space before it; None for pieces that white
-        space begins or ends."""
-        known, cut = self._known, {}
-        for piece in new:
-            if not piece or piece[0].isspace() or piece[-1].isspace():
-                known[piece] = None
-                continue
-            head = piece.rstrip(_TAIL)
-            cut[piece] = head if head and head[-1].lower().isalpha() else piece
-        heads = list({head for head in cut.values() if head not in known})
-        for at in range(0, len(heads), _TOGETHER):
-            some = heads[at:at + _TOGETHER]
-            found = self._tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.cumsum([1, *(len(x) + 1 for x in some)])
-            # A token may take in the space before its piece, but always ends inside the piece.
-            ends = 4 * np.searchsorted([b for _, b in found.offsets], starts - 1, "right")
-            known.update(zip(some, [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]))
-        tails: dict[str, bytes] = {}
-        for piece, head in cut.items():
-            if piece is not head:
-                tail = piece[len(head):]
-                if tail not in tails:
-                    tails[tail] = self._whole(f"a{tail}")[len(self._whole("a")):]
-                known[piece] = known[head] + tails[tail]
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self._known = _Pieces(tokenizer, remembered)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers, without special tokens."""
-        if len(self._known) > self._remembered:
-            self._known = dict(itertools.islice(self._known.items(), self._remembered // 2))
-        parts = [text.split(" ") for text in texts]
-        new: set[str] = set()
-        for own in parts:
-            new.update(set(own[1:]).difference(self._known))
-        self._learn(new)
-        out = []
-        for text, (head, *rest) in zip(texts, parts):
-            found = list(map(self._known.__getitem__, rest))
-            if rest and (None in found or not head or head[-1].isspace()):
-                found, head = [], text
-            out.append(np.frombuffer(b"".join([self._whole(head), *found]), "<u4"))
+        known, out = self._known, []
+        known.forget()
+        for text in texts:
+            head, *rest = text.split(" ")
+            ids = b"".join(map(known.__getitem__, rest))
+            if rest and (_UNSURE in ids or not head or head[-1].isspace()):
+                ids, head = b"", text
+            out.append(np.frombuffer(known.whole(head) + ids, "<u4"))
         return out
 
     def encode_column(self, batch: pa.RecordBatch, text: str = "text") -> Iterator[np.ndarray]:
