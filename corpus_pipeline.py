@@ -16,8 +16,8 @@ from pagetally.llm.tokens import tokenizer_path
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that no language explains, such as those without any letter."""
-    judged = language.identify(docs, language.train(docs))
-    return judged.where(~F.col("rejected")).select(docs.columns)
+    judged = language.identify(docs.select("text", F.struct("*").alias("row")), language.train(docs))
+    return judged.where(~F.col("rejected")).select("row.*")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,10 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A document may end up without text; it stays as a row.
     """
-    cut = substrings.remove_repeats(docs, window=20)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("doc_id", *rest).alias("rest")), window=20)
+    whole = cut.select("rest.*", "text", F.length("text").cast("long").alias("n_chars"))
+    return whole.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
