@@ -137,8 +137,11 @@ def pack(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: int = 1) ->
             offset[at] = begin + (number[at] - first) % each * length[at]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
 
-    numbered = pieces.join(made, ["length", "task"]).withColumn("place", place("length", F.col("before") + F.col("number")))
-    return numbered.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    # The ids stay out of the way of Python: only lengths and numbers go there.
+    key = ["length", "task", "number"]
+    placed = stored(pieces.select(key).join(made, ["length", "task"])
+                    .select(*key, place("length", F.col("before") + F.col("number")).alias("place")), "places")
+    return pieces.join(placed, key).select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
