@@ -7,6 +7,7 @@ import datetime as dt
 
 from pagetally.operators import graph
 from pagetally.sources.tables import LINK_LINES, PAGE_TITLES
+from pagetally.streaming import bursts
 from pagetally.streaming import links as slinks
 from pagetally.streaming import titles as stitles
 
@@ -69,3 +70,23 @@ def test_streaming_title_count(spark, tmp_path):
     stitles.run_title_count(spark, landing + "/*", root, "_", stops)
     got = sorted(tuple(r) for r in stitles.word_counts(spark, root).collect())
     assert got == [("fox", 2), ("red", 2), ("river", 1)]
+
+
+def test_late_lines_extend_and_join_bursts(spark, tmp_path):
+    landing, root, lines = str(tmp_path / "landing"), str(tmp_path / "state"), {}
+    # Made-up minutes of crawls: a late line at minute 55 joins two bursts of page 1; line 4 comes twice.
+    batches = [[(1, 1, 0), (2, 1, 30), (3, 1, 80), (4, 2, 10)], [(5, 1, 200), (4, 2, 10), (6, 2, None)], [(7, 1, 55), (8, 1, 231), (9, 3, 5)]]
+    for i, batch in enumerate(batches):
+        rows = [(n, "f", n, f"{page}: 9", None if m is None else T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(days=1 + i)) for n, page, m in batch]
+        spark.createDataFrame(rows, LINK_LINES).coalesce(1).write.parquet(f"{landing}/{i:04d}")
+        bursts.run_crawl_bursts(spark, landing + "/*", root)
+        lines |= {n: (page, m) for n, page, m in batch if m is not None}
+        want, last = [], None
+        for page, m in sorted(lines.values()):
+            if last and last[0] == page and m - last[2] <= 30:
+                last[2:] = [m, last[3] + 1]
+            else:
+                want.append(last := [page, m, m, 1])
+        found = [[r.page_id, *((t - T0).total_seconds() / 60 for t in (r.first_crawled, r.last_crawled)), r.lines]
+                 for r in bursts.crawl_bursts(spark, root).collect()]
+        assert sorted(found) == want
