@@ -7,8 +7,9 @@ The package is layered:
 * ``operators`` -- reusable ``DataFrame -> DataFrame`` steps (top-N, ranks, in-degree ...).
 * ``plans``     -- the end-to-end jobs, each a function of ``(spark, tables_dir, ...)``.
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
+* ``llm``       -- operators that prepare language-model training data.
 
-Everything runs on Spark's built-in expressions; no row passes through Python.
+Outside ``llm``, everything runs on Spark's built-in expressions; no row passes through Python.
 """
 
 __version__ = "0.1.0"
