@@ -1,13 +1,17 @@
-"""A stored search index of the titles: for every word its pages, most linked-to first."""
+"""Stored tables behind a search of the titles: each word's pages, and suggestions while typing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetally.functions.text import CONTROL_AND_SPACE, normalize_word
+from pagetally.operators.iterative import RoundTables
 from pagetally.operators.ordering import in_order
+from pagetally.operators.prefixes import top_by_prefix
 from pagetally.plans import links, titles
 from pagetally.session import scratch_path
+from pagetally.sources import tables
 
 POSTINGS = "word STRING, page_id BIGINT, inbound BIGINT, _part INT, _row BIGINT"
 #: Where a word's pages start in one part of the postings, and how many it has in earlier parts.
@@ -63,6 +67,60 @@ def title_search_index(spark: SparkSession, tables_dir: str, root: str | None =
     return index.table()
 
 
+class TitleSuggestions:
+    """The most linked-to pages for whatever was typed so far, stored below ``root`` in order of
+    the typed text, so that a lookup reads only its own part."""
+
+    SCHEMA = "prefix STRING, pos INT, page_id BIGINT, title STRING"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root.rstrip("/")
+
+    def build(self, pages: DataFrame, inbound: DataFrame, n: int = 10) -> None:
+        """Writes the first ``n`` pages of every beginning of a title that has to be told apart, from
+        ``pages(page_id, title)`` and ``inbound(page_id, cnt)``. Titles are compared without case, with
+        underscores as spaces. Null and blank titles are left out."""
+        keyed = pages.select("page_id", normalize_word(F.translate("title", "_", " ")).alias("key")).where(F.col("key") != "")
+        keyed = keyed.join(inbound, "page_id", "left").select("page_id", "key", F.coalesce("cnt", F.lit(0)).alias("inbound"))
+        work = RoundTables(self._spark, "suggestions")
+        best = top_by_prefix(keyed, "key", ["inbound", "page_id"], n, work.cut)
+        (best.join(pages.select("page_id", "title"), "page_id").select("prefix", "pos", "page_id", "title")
+         .repartitionByRange("prefix", "pos").sortWithinPartitions("prefix", "pos").write.parquet(self._root))
+        work.clear()
+
+    def table(self) -> DataFrame:
+        return self._spark.read.schema(self.SCHEMA).parquet(self._root)
+
+    def lookup(self, typed: str) -> DataFrame:
+        """``pos, page_id, title`` of the best pages whose titles begin with ``typed``, best first.
+
+        Beginnings that few pages share aren't stored in every length: the longest stored one then
+        holds all pages in question.
+        """
+        typed = typed.replace("_", " ").lstrip(CONTROL_AND_SPACE).lower()
+        found = self.table().where(F.col("prefix").isin([typed[:i] for i in range(1, len(typed) + 1)]))
+        longest = found.agg(F.max(F.length("prefix"))).first()[0] or 0
+        key = normalize_word(F.translate("title", "_", " "))
+        return (found.where((F.col("prefix") == typed[:longest]) & key.startswith(typed))
+                .select("pos", "page_id", "title").orderBy("pos"))
+
+
+def title_suggestions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the suggestions at ``root`` (a fresh folder by default) from all titles and every page's
+    inbound links, and returns all of them: ``prefix, pos, page_id, title``."""
+    found = TitleSuggestions(spark, root or scratch_path(spark, "title_suggestions"))
+    found.build(tables.page_titles(spark, tables_dir), links.page_in_degree(spark, tables_dir))
+    return found.table()
+
+
+TITLE_SUGGESTIONS_SQL = links.GOOD_LINES_CTE + f""",
+keyed AS (SELECT page_id, title, {titles.folded_sql("replace(title, '_', ' ')")} AS key FROM page_titles WHERE title IS NOT NULL),
+begun AS (SELECT page_id, title, n, left(key, n) AS prefix, left(key, n - 1) AS parent
+          FROM (SELECT *, unnest(generate_series(1, length(key))) AS n FROM keyed)),
+shared AS (SELECT prefix AS parent FROM begun GROUP BY prefix HAVING count(*) > 10)
+SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY coalesce(cnt, 0) DESC, page_id DESC)::INTEGER AS pos, page_id, title
+FROM begun LEFT JOIN indeg USING (page_id) WHERE n = 1 OR parent IN (SELECT parent FROM shared) QUALIFY pos <= 10"""
+
 TITLE_SEARCH_INDEX_SQL = links.GOOD_LINES_CTE + "," + titles.WORDS_CTE.strip().removeprefix("WITH") + """,
 found AS (SELECT DISTINCT word, page_id FROM kept)
 SELECT word, page_id, coalesce(cnt, 0)::BIGINT AS inbound,

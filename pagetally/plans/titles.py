@@ -172,6 +172,14 @@ kept AS (SELECT page_id, pos, word FROM words WHERE word NOT IN (SELECT word FRO
 counts AS (SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word)
 """
 
+
+
+def folded_sql(text: str) -> str:
+    """DuckDB SQL for ``normalize_word`` of ``text``."""
+    return (f"lower(regexp_replace(replace(regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
+            "'İ', 'i' || chr(775)), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))")
+
+
 TITLE_TOKENS_SQL = WORDS_CTE + "SELECT page_id, pos, token FROM tok"
 TITLE_WORDS_SQL = WORDS_CTE + "SELECT page_id, pos, word FROM words"
 TITLE_WORDS_KEPT_SQL = WORDS_CTE + "SELECT page_id, pos, word FROM kept"
@@ -208,10 +216,7 @@ WORD_PAGE_FREQUENCY_SQL = WORDS_CTE + (
 TITLE_BIGRAM_COUNT_SQL = WORDS_CTE + """,
 seq AS (SELECT word AS first, lead(word) OVER (PARTITION BY page_id ORDER BY pos) AS second FROM kept)
 SELECT first, second, count(*)::BIGINT AS cnt FROM seq WHERE second IS NOT NULL GROUP BY first, second"""
-DUPLICATE_TITLES_SQL = WORDS_CTE + """,
-keys AS (
-  SELECT page_id, lower(regexp_replace(replace(regexp_replace(title, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
-         'İ', 'i' || chr(775)), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g')) AS title_key
-  FROM page_titles WHERE title IS NOT NULL)
+DUPLICATE_TITLES_SQL = WORDS_CTE + f""",
+keys AS (SELECT page_id, {folded_sql('title')} AS title_key FROM page_titles WHERE title IS NOT NULL)
 SELECT title_key, count(*)::BIGINT AS pages, min(page_id) AS min_page_id FROM keys
 WHERE title_key <> '' GROUP BY title_key HAVING count(*) >= 2"""

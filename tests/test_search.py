@@ -8,8 +8,8 @@ import random
 import pyarrow.parquet as pq
 
 from pagetally.operators.edits import one_edit_pairs
-from pagetally.plans import titles
-from pagetally.plans.search import TitleIndex
+from pagetally.plans import search, titles
+from pagetally.plans.search import TitleIndex, TitleSuggestions
 
 
 def test_positions_of_a_word_that_fills_many_parts(spark, tmp_path):
@@ -65,3 +65,32 @@ def test_titles_count_pages_and_ignore_case(spark, make_tables):
     folder = make_tables(titles=[(1, "Rome"), (2, " ROME\r"), (3, "Rom"), (4, "Roma"), (5, None), (6, " "), (7, "mroe"), (8, "x")])
     found = {tuple(r) for r in titles.near_duplicate_titles(spark, folder).collect()}
     assert found == {("rom", "rome", 1, 2), ("rom", "roma", 1, 1), ("roma", "rome", 1, 2)}
+
+
+def test_suggestions_equal_counting_every_beginning(spark, tmp_path):
+    pick = random.Random(3)
+    names = ["".join(pick.choice("ab_𝒳") for _ in range(pick.randrange(7))) for _ in range(300)]
+    # One title that more pages share than are listed, and some that go on after it.
+    names += ["Same Name"] * 14 + ["same_names", "same name too"] + [" \x01", None, "İx", "x" * 400, "x" * 399 + "y"]
+    pages = list(enumerate(names))
+    counts = {i: pick.choice([0, 1, 1, 7]) for i, _ in pages[::2]}
+    found = TitleSuggestions(spark, str(tmp_path / "suggestions"))
+    found.build(spark.createDataFrame(pages, "page_id long, title string"),
+                spark.createDataFrame(list(counts.items()), "page_id long, cnt long"))
+    control = "".join(map(chr, range(33)))
+    keys = {i: name.replace("_", " ").strip(control).lower() for i, name in pages if name}
+    starting = lambda text: sorted((i for i, key in keys.items() if key.startswith(text)), key=lambda i: (-counts.get(i, 0), -i))
+    begun, want = {key[:1] for key in keys.values() if key}, set()
+    while begun:
+        wide = {text for text in begun if len(starting(text)) > 10}
+        want |= {(text, pos, i, names[i]) for text in begun for pos, i in enumerate(starting(text)[:10], 1)}
+        begun = {key[:len(text) + 1] for text in wide for key in keys.values() if key.startswith(text) and len(key) > len(text)}
+    rows = [tuple(r) for r in found.table().collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    for typed in "S", "same_name", "Same Names", "x" * 400, "nothing", "":
+        best = starting(typed.lower().replace("_", " "))[:10] if typed else []
+        assert [r.page_id for r in found.lookup(typed).collect()] == best
+
+
+def test_suggestions_without_titles(spark, make_tables):
+    assert search.title_suggestions(spark, make_tables(lines=["1: 2"])).count() == 0
