@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetally.llm.common import stored
 
@@ -99,20 +100,38 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
 
 
-def _nearest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, owner: np.ndarray,
-             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, id and Euclidean distance of the ``k`` nearest ids per query; ``owner``
-    is the row of each id. Ties go to the smaller id."""
-    found = []
-    for q, query in enumerate(queries):
-        difference = rows - query
-        distance = np.sqrt(np.einsum("ij,ij->i", difference, difference))
-        near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1]) if len(distance) > k \
-            else np.arange(len(distance))
-        at = np.flatnonzero(np.isin(owner, near)) if len(near) < len(rows) else np.arange(len(owner))
-        at = at[np.lexsort((ids[at], distance[owner[at]]))[:k]]
-        found.append((np.full(len(at), q), ids[at], distance[owner[at]]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+def _nearest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, sizes: np.ndarray, k: int,
+             visited: list[np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the places in ``ids`` of its ``k`` nearest and their Euclidean distances.
+
+    ``sizes`` says how many ids each row has, one after the other; ``visited``, which rows a query
+    may find. Ties go to the smaller id. One matrix product picks the rows that can be among the
+    nearest, allowing for its rounding; only their distances are worked out exactly.
+    """
+    ends, length = np.cumsum(sizes), (rows * rows).sum(1)
+    for start in range(0, len(queries), step := max(1, (4 << 20) // max(len(rows), 1))):
+        for q, square in enumerate(length - 2 * queries[start:start + step] @ rows.T, start):
+            query = queries[q]
+            near = np.arange(len(rows)) if visited is None else np.flatnonzero(visited[q])
+            if len(near) > k:
+                most = np.partition(square[near], k - 1)[k - 1] + 1e-10 * (length[near].max() + query @ query)
+                near = near[square[near] <= most] if np.isfinite(most) else near
+            difference = rows[near] - query
+            distance = np.repeat(np.sqrt(np.einsum("ij,ij->i", difference, difference)), sizes[near])
+            at = np.concatenate([np.arange(ends[r] - sizes[r], ends[r]) for r in near]) if len(near) else np.zeros(0, np.int64)
+            best = np.lexsort((ids[at], distance))[:k]
+            yield at[best], distance[best]
+
+
+def _bins(leaves: dict[int, int], block: int) -> dict[int, tuple[int, int]]:
+    """Puts leaves side by side into bins of about ``block`` rows: the bin of each leaf, and into how
+    many parts the bin is split. Only a leaf that is larger by itself is split, in a bin of its own."""
+    found, number, filled = {}, 0, 0
+    for leaf, rows in sorted(leaves.items()):
+        if filled and filled + rows > block:
+            number, filled = number + 1, 0
+        found[leaf], filled = (number, -(-rows // block)), filled + rows
+    return found
 
 
 def usable(vector: Column) -> Column:
@@ -122,22 +141,24 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97,
-                       sample: int = 20_000, checked: int = 200, block: int = 4096) -> DataFrame:
+                       sample: int = 20_000, checked: int = 200, block: int = 16_384) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest other rows of each query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on its columns.
     ``score`` is the Euclidean distance in double precision, ranks start at 1, and ties go to
     the smaller ``vec_id``. The tree is fitted on about ``sample`` vectors and calibrated on
-    about ``checked``; all vectors are indexed. A leaf's rows and queries meet in blocks of
-    about ``block``, so a large leaf is spread over tasks. Equal vectors are searched once,
-    and of each only the ``k + 1`` smallest ids can matter.
+    about ``checked``; all vectors are indexed. Neighbouring leaves share a bin of about ``block``
+    rows, and a larger leaf is spread over several tasks. There a query is compared with all
+    leaves it visits at once, and one row with its best comes back. Equal vectors are searched
+    once, and of each only the ``k + 1`` smallest ids can matter.
 
     Left out are rows without id and vectors that are null or zero, that hold a null or
     non-finite component, or whose length is not the most common one. Rows that share the
     query's id never count as its neighbours. Fewer than ``k`` other rows give fewer ranks.
     """
+    number = "float" if isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType) else "double"
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), F.coalesce(is_query, F.lit(False)).alias("query"))
+        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), F.coalesce(is_query, F.lit(False)).alias("query"))
     sizes = rows.groupBy(F.size("embedding").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()
     if not sizes:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
@@ -158,41 +179,52 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     order = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     members = (rows.select("vec_id", "embedding").withColumn("place", order).where(F.col("place") <= k + 1)
                .groupBy("embedding").agg(F.collect_list("vec_id").alias("ids"))
-               .mapInArrow(file, "embedding array<float>, ids array<long>, leaf int"))
+               .mapInArrow(file, f"embedding array<{number}>, ids array<long>, leaf int"))
     members = stored(members, "leaves")
     most = _calibrated(members, tree, drawn(checked, 2), k, recall)
 
+    # At most as many rows as the tree has leaves.
+    bins = _bins({r.leaf: r["count"] for r in members.groupBy("leaf").count().collect()}, block)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaf", pa.array([tree.visits(x, most) for x in _matrix(batch["embedding"])],
-                                                       pa.list_(pa.int32())))
+            own, found, leaves, parts = [], [], [], []
+            for i, vector in enumerate(_matrix(batch["embedding"])):
+                inside = {}
+                for leaf in tree.visits(vector, most):
+                    if leaf in bins:
+                        inside.setdefault(bins[leaf], []).append(leaf)
+                for (bin_, split), visited in inside.items():
+                    for part in range(split):
+                        own.append(i), found.append(bin_), parts.append(part), leaves.append(visited)
+            out = batch.take(pa.array(own, pa.int64()))
+            for name, values, kind in (("bin", found, pa.int32()), ("part", parts, pa.int32()), ("leaves", leaves, pa.list_(pa.int32()))):
+                out = out.append_column(name, pa.array(values, kind))
+            yield out
 
     asked = stored(rows.where("query").groupBy("embedding").agg(F.min("vec_id").alias("asked")), "queries")
-    visits = (asked.mapInArrow(visit, "embedding array<float>, asked long, leaf array<int>")
-              .select("asked", "embedding", F.explode("leaf").alias("leaf")))
-    # Of each leaf: how many blocks its members and its visitors fill. At most as many rows as leaves.
-    blocks = (members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-              .join(visits.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("groups")), "leaf"))
-    blocks = F.broadcast(stored(blocks, "blocks"))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    left = (visits.join(blocks, "leaf").withColumn("group", F.pmod(F.xxhash64("asked"), "groups").cast("int"))
-            .withColumn("block", numbers("blocks")).select("leaf", "block", "group", "asked", "embedding"))
-    right = (members.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), "blocks").cast("int"))
-             .withColumn("group", numbers("groups")).select("leaf", "block", "group", "ids", "embedding"))
+    groups = max(1, -(-asked.count() // block))
+    left = (asked.mapInArrow(visit, f"embedding array<{number}>, asked long, bin int, part int, leaves array<int>")
+            .withColumn("group", F.pmod(F.xxhash64("asked"), F.lit(groups)).cast("int")))
+    places = rows.sparkSession.createDataFrame([(leaf, *own) for leaf, own in bins.items()], "leaf int, bin int, parts int")
+    right = (members.join(F.broadcast(places), "leaf").withColumn("part", F.pmod(F.xxhash64(F.col("ids")[0]), "parts").cast("int"))
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).drop("parts"))
 
     def compare(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(own):
-            return pd.DataFrame({"asked": [], "vec_id": [], "score": []})
-        owner = np.repeat(np.arange(len(own)), own.ids.map(len))
-        q, ids, score = _nearest(np.stack(queries.embedding).astype(np.float64), np.stack(own.embedding).astype(np.float64),
-                                 np.concatenate(own.ids.tolist()), owner, k + 1)
-        return pd.DataFrame({"asked": queries.asked.to_numpy()[q], "vec_id": ids, "score": score})
-
-    key = ["leaf", "block", "group"]
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(compare, "asked long, vec_id long, score double")
-    best = F.row_number().over(Window.partitionBy("asked").orderBy("score", "vec_id"))
-    found = (found.withColumn("place", best).where(F.col("place") <= k + 1).groupBy("asked")
-             .agg(F.array_sort(F.collect_list(F.struct("score", "vec_id"))).alias("found")))
+            return pd.DataFrame({"asked": [], "near": [], "scores": []})
+        ids, leaf = np.concatenate(own.ids.tolist()), own.leaf.to_numpy()
+        found = list(_nearest(np.stack(queries.embedding).astype(np.float64), np.stack(own.embedding).astype(np.float64), ids,
+                              own.ids.map(len).to_numpy(), k + 1, [np.isin(leaf, x) for x in queries.leaves]))
+        return pd.DataFrame({"asked": queries.asked.to_numpy(), "near": [ids[at] for at, _ in found],
+                             "scores": [score for _, score in found]})
+
+    key = ["bin", "part", "group"]
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(
+        compare, "asked long, near array<long>, scores array<double>")
+    # k + 1 for each bin that a query visits.
+    found = found.groupBy("asked").agg(F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip(
+        F.col("scores").alias("score"), F.col("near").alias("vec_id"))))), 1, k + 1).alias("found"))
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (rows.where("query").select(F.col("vec_id").alias("query_id"), "embedding").join(asked, "embedding")
             .join(found, "asked").select("query_id", F.posexplode(others).alias("place", "near"))
@@ -205,10 +237,9 @@ def _calibrated(members: DataFrame, tree: Tree, checked: np.ndarray, k: int, rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                at = np.arange(batch.num_rows)
-                q, row, score = _nearest(checked, _matrix(batch["embedding"]), at, at, k + 1)
-                yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(np.asarray(batch["leaf"])[row]), pa.array(score)],
-                                                 names=["query", "leaf", "score"])
+                leaf, at = np.asarray(batch["leaf"]), np.arange(batch.num_rows)
+                for q, (row, score) in enumerate(_nearest(checked, _matrix(batch["embedding"]), at, np.ones_like(at), k + 1)):
+                    yield pa.RecordBatch.from_pydict({"query": np.full(len(row), q), "leaf": leaf[row], "score": score})
     if not len(checked):
         return tree.leaves
     best = F.row_number().over(Window.partitionBy("query").orderBy("score"))

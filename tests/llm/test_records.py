@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pagetally.llm import neighbours, warc
@@ -67,3 +68,29 @@ def test_neighbours_recall_and_odd_vectors(spark):
         distance[i] = np.inf
         right += len(set(np.lexsort((np.arange(3000), distance))[:10].tolist()) & set(found))
     assert right >= 0.9 * 10 * len(mine)
+
+
+def test_neighbours_of_double_vectors_in_small_bins(spark):
+    random = np.random.default_rng(8)
+    # Close together and far from the origin, where single precision and rounded squares would fail.
+    points = 1000 + random.normal(size=(900, 4)) * 1e-3
+    points[300:420] = points[300] + random.normal(size=(120, 4)) * 1e-9
+    points[7] = points[8] = 1e160
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id long, embedding array<double>")
+    for block in 40, 16_384:
+        got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, recall=1.0, checked=900, block=block).collect()
+        found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got}
+        assert len(found) == len(got) == 45 * 10
+        for i in range(0, 900, 20):
+            with np.errstate(over="ignore"):
+                distance = np.sqrt(((points - points[i]) ** 2).sum(1))
+            distance[i] = np.inf
+            for rank, row in enumerate(np.lexsort((np.arange(900), distance))[:10], 1):
+                assert found[i, rank] == (row, pytest.approx(distance[row], rel=1e-14))
+
+
+def test_neighbours_of_few_or_no_vectors(spark):
+    few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [1.0, 1.0])], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(few, F.lit(True)).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(1, 1, 2), (2, 1, 1)]
+    assert neighbours.nearest_neighbours(few.limit(0), F.lit(True)).count() == 0
