@@ -1,4 +1,7 @@
-"""Passages by which whole licence texts are known: each stands in one licence's text only."""
+"""Passages by which whole licence texts are known, and the usual notices that name a licence.
+
+Each passage stands in one licence's text only.
+"""
 
 PASSAGES = {
     "AGPL-3.0": [
@@ -158,3 +161,32 @@ PASSAGES = {
         software. If you use this software in a product, an acknowledgment in the""",
     ],
 }
+
+_GRANTS = ["licensed under", "released under", "distributed under", "available under", "under the terms of"]
+_NAMES = {
+    "MIT": ["the MIT License"], "ISC": ["the ISC License"], "Zlib": ["the zlib License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"], "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"], "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "OFL-1.1": ["the SIL Open Font License, Version 1.1"],
+}
+_GNU = {"GPL": ("General Public License", ["2", "3"]), "LGPL": ("Lesser General Public License", ["2.1", "3"]),
+        "AGPL": ("Affero General Public License", ["3"])}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def usual_notices() -> dict[str, list[str]]:
+    """Per licence, every way to grant it with every way to name it."""
+    names = dict(_NAMES)
+    for short, (name, versions) in _GNU.items():
+        for v in versions:
+            names[f"{short}-{v if '.' in v else v + '.0'}"] = [f"the GNU {name}, version {v}", f"the GNU {name} v{v}",
+                                                              f"version {v} of the GNU {name}"]
+    for short, name in _CREATIVE_COMMONS.items():
+        for v, where in ("3.0", "Unported"), ("4.0", "International"):
+            names[f"CC-{short}-{v}"] = [f"CC {short} {v}", f"a Creative Commons {name} {v} {where} License"]
+    return {license: [f"{grant} {name}" for name in own for grant in _GRANTS] for license, own in names.items()}
