@@ -273,3 +273,14 @@ def test_runs_keep_only_their_final_table(spark):
         result = run(nodes, edges)
         assert result.count() > 0
         assert len(tables_now() - before) == 1
+
+
+def test_triangles_need_no_row_per_path(spark):
+    """A page keeps one list of the neighbours after it, and none for a hub's many paths."""
+    # A made-up hub 9 with five spokes, two of them linked.
+    pairs = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (4, 9), (5, 9), (1, 2)], "a BIGINT, b BIGINT")
+    assert {r.v: r.later for r in iterative.later_neighbours(pairs).collect()} == {
+        1: [2, 9], 2: [9], 3: [9], 4: [9], 5: [9]}
+    nodes = spark.createDataFrame([(p,) for p in (1, 2, 3, 4, 5, 7, 9)], "page_id BIGINT")
+    found = iterative.triangles_per_page(nodes, pairs.toDF("src", "dst"))
+    assert dict(tuple(r) for r in found.collect()) == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 7: 0, 9: 1}
