@@ -87,6 +87,17 @@ def _marks(digests: DataFrame) -> DataFrame:
                        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of("digest"))).alias("bits")))
 
 
+def matched_texts(texts: DataFrame, pairs: DataFrame, marks: DataFrame, kept: str, name: str) -> DataFrame:
+    """``digest`` and the text, as ``name``, of the row that each group of ``pairs`` keeps; ids may
+    repeat or be missing. The marks are a semi join of their own: Spark would move an inner join
+    behind the one with the pairs, for which all texts would then be shuffled."""
+    own = texts.select(F.col("doc_id").cast("long").alias("id"), text_digest().alias("d"), normalised().alias("t"))
+    marked = (_mark_of("d") == F.col("mark")) & (F.getbit("bits", _bit_of("d")) == 1)
+    return (own.join(marks, marked, "left_semi")
+            .join(pairs, (F.col("d") == F.col("digest")) & F.col("id").eqNullSafe(F.col(kept)), "left_semi")
+            .groupBy(F.col("d").alias("digest")).agg(F.any_value("t").alias(name)))
+
+
 def add_batch(snapshot: DataFrame, kept_texts: DataFrame, batch: DataFrame, new_texts: DataFrame,
               per_bucket: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Screens a batch's groups against a snapshot's: ``(known, fresh)``.
@@ -104,14 +115,7 @@ def add_batch(snapshot: DataFrame, kept_texts: DataFrame, batch: DataFrame, new_
 
     marks = _marks(pairs)
 
-    def one_text(texts: DataFrame, kept: str, name: str) -> DataFrame:
-        """The text of the row that each group keeps; ids may repeat or be missing."""
-        own = texts.select(F.col("doc_id").cast("long").alias("id"), text_digest().alias("d"), normalised().alias("t"))
-        own = own.join(marks, _mark_of("d") == F.col("mark")).where(F.getbit("bits", _bit_of("d")) == 1)
-        return (own.join(pairs, (F.col("d") == F.col("digest")) & F.col("id").eqNullSafe(F.col(kept)), "left_semi")
-                .groupBy(F.col("d").alias("digest")).agg(F.any_value("t").alias(name)))
-
-    same = (one_text(new_texts, "keep_id", "a").join(one_text(kept_texts, "old_id", "b"), "digest")
+    same = (matched_texts(new_texts, pairs, marks, "keep_id", "a").join(matched_texts(kept_texts, pairs, marks, "old_id", "b"), "digest")
             .where("a = b").select("digest"))
     known = stored(pairs.join(same, "digest", "left_semi"), "known")
     return known, batch.join(known, "digest", "left_anti")
