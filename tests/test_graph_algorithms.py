@@ -284,3 +284,13 @@ def test_triangles_need_no_row_per_path(spark):
     nodes = spark.createDataFrame([(p,) for p in (1, 2, 3, 4, 5, 7, 9)], "page_id BIGINT")
     found = iterative.triangles_per_page(nodes, pairs.toDF("src", "dst"))
     assert dict(tuple(r) for r in found.collect()) == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 7: 0, 9: 1}
+
+
+def test_hits_settle_in_few_rounds_on_nearly_equal_groups(spark):
+    """Two groups whose scores draw apart slowly: repeating the sums would take over 100 rounds."""
+    # Made-up stars of 10 and 11 links with one page linking to both centres.
+    pairs = [(s, 1) for s in range(10, 20)] + [(s, 2) for s in range(20, 31)] + [(40, 1), (40, 2)]
+    got = {r.page_id: r.authority for r in iterative.hits(*_graph(spark, pairs), max_rounds=8).collect()}
+    # Authorities are the main axis of [[11, 1], [1, 12]].
+    want = np.linalg.eigh(np.array([[11.0, 1], [1, 12]]))[1][:, -1]
+    assert [got[1], got[2]] == pytest.approx(sorted(abs(want)), abs=1e-6)
