@@ -294,3 +294,14 @@ def test_hits_settle_in_few_rounds_on_nearly_equal_groups(spark):
     # Authorities are the main axis of [[11, 1], [1, 12]].
     want = np.linalg.eigh(np.array([[11.0, 1], [1, 12]]))[1][:, -1]
     assert [got[1], got[2]] == pytest.approx(sorted(abs(want)), abs=1e-6)
+
+
+def test_page_rank_settles_in_few_rounds_beside_closed_circles(spark):
+    """Pages that only link among themselves settle slowly by repetition: over 60 rounds."""
+    # Made-up pages: a chain into a pair, and a page that links to itself.
+    pairs = [(1, 2), (2, 3), (3, 4), (4, 3), (5, 5), (1, 5), (2, 5)]
+    nodes, edges = _graph(spark, pairs)
+    for origin in (None, 1):
+        got = dict(tuple(r) for r in iterative.page_rank(nodes, edges, origin=origin, max_rounds=12).collect())
+        want = exact_page_rank(sorted(got), pairs, origin=origin)
+        assert got == pytest.approx(want, rel=1e-5)
