@@ -5,27 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.operators.iterative import RoundTables
-
-
-def _roots(chosen: DataFrame, tables: RoundTables) -> DataFrame:
-    """``group, root`` from each group's ``partner``: groups that hang together get one root.
-
-    Every group points to one other, and the only circles are pairs that point to each other; the
-    smaller of such a pair is the root. All others then jump along the pointers, twice as far
-    in each round, until they stand at a root.
-    """
-    back = chosen.select(F.col("group").alias("partner"), F.col("partner").alias("_back"))
-    own = (F.col("_back") == F.col("group")) & (F.col("group") < F.col("partner"))
-    at = tables.cut(chosen.join(back, "partner").select("group", F.when(own, F.col("group")).otherwise(F.col("partner")).alias("root")))
-    while True:
-        ahead = at.select(F.col("group").alias("root"), F.col("root").alias("_next"))
-        new, seen = tables.observe(at.join(ahead, "root").select("group", F.col("_next").alias("root"), (F.col("_next") != F.col("root")).alias("_moved")),
-                                   moved=F.count(F.when(F.col("_moved"), 1)))
-        tables.drop(at)
-        at = new.select("group", "root")
-        if not seen.moved:
-            return at
+from pagetally.operators.iterative import RoundTables, common_roots
 
 
 def strongest_forest(pairs: DataFrame) -> DataFrame:
@@ -48,7 +28,7 @@ def strongest_forest(pairs: DataFrame) -> DataFrame:
         chosen = tables.cut(sides.groupBy("x.group").agg(F.max(F.struct("pair", "x.partner")).alias("best"))
                             .select("group", "best.pair", "best.partner"))
         kept.append(chosen.select("pair.*").distinct())
-        roots = _roots(chosen.select("group", "partner"), tables)
+        roots = common_roots(chosen.select("group", "partner"), tables)
         ends = [roots.select(F.col("group").alias(x), F.col("root").alias(f"_{x}")) for x in "ab"]
         new = tables.cut(left.join(ends[0], "a").join(ends[1], "b").where("_a != _b").select("pair", F.col("_a").alias("a"), F.col("_b").alias("b")))
         tables.drop(left)

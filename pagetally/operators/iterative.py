@@ -121,32 +121,60 @@ def _min_labels(nodes: DataFrame, adjacency: DataFrame, tables: RoundTables, max
     return labels
 
 
+def common_roots(chosen: DataFrame, tables: RoundTables) -> DataFrame:
+    """``group, root`` from each group's ``partner``: groups that hang together get one root.
+
+    Every group points to one other, and the only circles are pairs that point to each other; the
+    smaller of such a pair is the root. All others then jump along the pointers, twice as far
+    in each round, until they stand at a root.
+    """
+    back = chosen.select(F.col("group").alias("partner"), F.col("partner").alias("_back"))
+    own = (F.col("_back") == F.col("group")) & (F.col("group") < F.col("partner"))
+    at = tables.cut(chosen.join(back, "partner").select("group", F.when(own, F.col("group")).otherwise(F.col("partner")).alias("root")))
+    while True:
+        ahead = at.select(F.col("group").alias("root"), F.col("root").alias("_next"))
+        new, seen = tables.observe(at.join(ahead, "root").select("group", F.col("_next").alias("root"), (F.col("_next") != F.col("root")).alias("_moved")),
+                                   moved=F.count(F.when(F.col("_moved"), 1)))
+        tables.drop(at)
+        at = new.select("group", "root")
+        if not seen.moved:
+            return at
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Weak components, each named by its smallest page id: ``page_id, component``."""
-    tables = RoundTables(nodes.sparkSession, "components")
-    adj = undirected(edges).persist()
-    labels = nodes.select("page_id", F.col("page_id").alias("component"))
-    for _ in range(1000):
-        offered = (adj.join(labels.select(F.col("page_id").alias("src"), "component"), on="src")
-                   .groupBy(F.col("dst").alias("page_id")).agg(F.min("component").alias("_offer")))
-        stepped = (labels.select("page_id", "component").join(offered, on="page_id", how="left")
-                   .select("page_id", F.col("component").alias("_old"),
-                           F.least("component", F.coalesce("_offer", "component")).alias("component")))
-        # Pointer jumping: adopt the label of the page named by the label.
-        jumped = (stepped.alias("a")
-                  .join(stepped.select(F.col("page_id").alias("_p"), F.col("component").alias("_c")),
-                        F.col("a.component") == F.col("_p"), "left")
-                  .select("page_id", F.least("component", F.coalesce("_c", "component")).alias("component"),
-                          "_old"))
-        jumped, seen = tables.observe(jumped, changed=_count_true(F.col("component") != F.col("_old")))
-        tables.drop(labels)
-        labels = jumped
-        if not seen.changed:
+    """Weak components, each named by its smallest page id: ``page_id, component``.
+
+    In each round every group of joined pages, at first each page, takes its smallest neighbour
+    for a partner, and the groups so joined become one. Only the links between different groups
+    are left for the next round, each once. At least half of the groups go in a round and most
+    links in the first, so all rounds together move little more than the first one.
+    """
+    tables, kept = RoundTables(nodes.sparkSession, "joined"), RoundTables(nodes.sparkSession, "components")
+    left, merged = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where("a != b"), []
+    while True:
+        sides = left.select(F.explode(F.array(F.struct(F.col("a").alias("group"), F.col("b").alias("partner")),
+                                              F.struct(F.col("b").alias("group"), F.col("a").alias("partner")))).alias("x"))
+        chosen, seen = tables.observe(sides.groupBy("x.group").agg(F.min("x.partner").alias("partner")), groups=F.count(F.lit(1)))
+        if not seen.groups:
             break
-    else:
-        raise unsettled()
-    adj.unpersist()
-    return labels.select("page_id", "component")
+        merged.append(common_roots(chosen, tables))
+        one, two = (merged[-1].select(F.col("group").alias(x), F.col("root").alias(f"_{x}")) for x in "ab")
+        # Most pages on one side fall into few groups, which leaves few rows to move for the other side.
+        half = left.join(one, "a").select(F.col("_a").alias("a"), "b").distinct()
+        new = tables.cut(half.join(two, "b").where("a != _b")
+                         .select(F.least("a", "_b").alias("a"), F.greatest("a", "_b").alias("b")).distinct())
+        tables.drop(left, chosen)
+        left = new
+    roots = nodes.sparkSession.createDataFrame([], "group BIGINT, root BIGINT")
+    for earlier in reversed(merged):
+        later = roots.select(F.col("group").alias("root"), F.col("root").alias("_last"))
+        roots = earlier.join(later, "root", "left").select("group", F.coalesce("_last", "root").alias("root"))
+    placed = tables.cut(nodes.select("page_id").join(roots.withColumnRenamed("group", "page_id"), "page_id", "left")
+                        .select("page_id", F.coalesce("root", "page_id").alias("root")))
+    names = placed.groupBy("root").agg(F.min("page_id").alias("component"))
+    result = kept.cut(placed.join(names, "root").select("page_id", "component"))
+    tables.clear()
+    return result
 
 
 def reach(starts: DataFrame, edges: DataFrame, tables: RoundTables, by: tuple[str, ...] = (),

@@ -305,3 +305,15 @@ def test_page_rank_settles_in_few_rounds_beside_closed_circles(spark):
         got = dict(tuple(r) for r in iterative.page_rank(nodes, edges, origin=origin, max_rounds=12).collect())
         want = exact_page_rank(sorted(got), pairs, origin=origin)
         assert got == pytest.approx(want, rel=1e-5)
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    """The smallest page stands at one end and the ids fall towards the other, so its id has the whole way to go."""
+    written, cut = [], iterative.RoundTables.cut
+    monkeypatch.setattr(iterative.RoundTables, "cut", lambda self, df: written.append(1) or cut(self, df))
+    chain = [1, *range(60, 1, -1)]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (70, 71), (72, 72)], "src BIGINT, dst BIGINT")
+    nodes = spark.createDataFrame([(p,) for p in [*chain, 70, 71, 72, 73]], "page_id BIGINT")
+    found = {r.page_id: r.component for r in iterative.connected_components(nodes, edges).collect()}
+    assert found == {p: 1 for p in chain} | {70: 70, 71: 70, 72: 72, 73: 73}
+    assert len(written) < 30
