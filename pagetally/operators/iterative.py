@@ -90,6 +90,12 @@ def undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def dealt(links: DataFrame, *keys: str) -> DataFrame:
+    """``links`` kept by the executors, dealt out by ``keys`` once, so that a join by them moves only
+    the other side, a row per page instead of a row per link."""
+    return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).persist()
+
+
 # --- Components and distances --------------------------------------------------------------
 
 def min_label_propagation(nodes: DataFrame, adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -186,7 +192,8 @@ def reach(starts: DataFrame, edges: DataFrame, tables: RoundTables, by: tuple[st
     only links with the same values as their source are followed: many separate searches in one.
 
     Each round follows the links of the pages that the last one found and writes only the new
-    pages. All rounds are read together; after every 32 they are merged into one table.
+    pages. All rounds are read together; after every 32 they are merged into one table. With edges
+    that are ``dealt`` out by ``src`` and ``by``, a round moves no more links than it follows.
     """
     found = [tables.cut(starts.select("page_id", *by, F.lit(0).alias("hops")))]
     for round_no in range(1, max_rounds + 1):
@@ -207,6 +214,29 @@ def reach(starts: DataFrame, edges: DataFrame, tables: RoundTables, by: tuple[st
     raise unsettled()
 
 
+def both_ways(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between different pages and the same links reversed, each ``dealt`` out by ``src``."""
+    links = edges.select("src", "dst").where("src != dst")
+    return dealt(links, "src"), dealt(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), "src")
+
+
+def hub_component(ways: tuple[DataFrame, DataFrame], tables: RoundTables) -> DataFrame:
+    """``page_id`` of the pages that reach the best linked page and are reached from it, itself
+    included, following ``ways`` (see ``both_ways``). No rows if no page is linked both from and to others."""
+    out, by = (way.groupBy("src").agg(F.count(F.lit(1)).alias(name)) for way, name in zip(ways, ("out", "by")))
+    rank = F.struct((F.col("out") * F.col("by")).alias("degree"), (-F.col("src")).alias("least"))
+    hub = out.join(by, "src").select("src", rank.alias("rank")).agg(F.max_by("src", "rank").alias("page_id")).where("page_id IS NOT NULL")
+    hub = tables.cut(hub)
+    ahead, back = (reach(hub, way, tables).select("page_id") for way in ways)
+    return tables.cut(ahead.join(back, "page_id"))
+
+
+def links_without(ways: tuple[DataFrame, DataFrame], pages: DataFrame) -> DataFrame:
+    """``src, dst`` of the links of which neither end is in ``pages(page_id)``."""
+    return (ways[0].join(pages.select(F.col("page_id").alias("src")), "src", "left_anti")
+            .join(pages.select(F.col("page_id").alias("dst")), "dst", "left_anti"))
+
+
 def bfs_hops(edges: DataFrame, origin: int, max_rounds: int = 100_000,
              tables: RoundTables | None = None) -> DataFrame:
     """Fewest links from ``origin`` to every reachable page: ``page_id, hops``.
@@ -231,12 +261,6 @@ def weighted_out_edges(edges: DataFrame) -> DataFrame:
     return edges.join(totals, on="src").select("src", "dst", (F.col("links") / F.col("_w")).alias("p"))
 
 
-def dealt(links: DataFrame, key: str) -> DataFrame:
-    """``links`` kept by the executors, dealt out by ``key`` once, so that a join by it moves only
-    the other side, a row per page instead of a row per link."""
-    return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist()
-
-
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
               max_rounds: int = 1000, origin: int | None = None, floor: float = 1e-8) -> DataFrame:
     """PageRank: ``page_id, rank`` (ranks sum to 1).
@@ -515,7 +539,9 @@ def triangles_per_page(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases: int = 10_000) -> DataFrame:
     """Strongly connected components, each named by its smallest page id.
 
-    Phases repeat on the pages not yet assigned: (1) trim pages with no in- or no
+    On most graphs one component holds most of the links, so that of the best linked page is settled
+    first, by following the links from there in both directions. Phases repeat on the pages not
+    yet assigned: (1) trim pages with no in- or no
     out-link among the remaining ones (each is its own component), repeatedly; (2) give
     every page the smallest id that reaches it (forward min-label propagation); (3) from
     each page whose label is its own id, walk links backwards within the same label: the
@@ -523,10 +549,16 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame, max_phases
     of the smallest remaining page.
     """
     spark = nodes.sparkSession
-    tables = RoundTables(spark, "strong")
-    remaining = tables.cut(nodes.select("page_id").distinct())
-    e = tables.cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    done = spark.createDataFrame([], "page_id BIGINT, component BIGINT")
+    tables, work = RoundTables(spark, "strong"), RoundTables(spark, "hub")
+    ways = both_ways(edges)
+    core = hub_component(ways, work)
+    remaining = tables.cut(nodes.select("page_id").distinct().join(core, "page_id", "left_anti"))
+    e = tables.cut(links_without(ways, core).distinct())
+    least = core.agg(F.min("page_id")).first()[0]
+    done = tables.cut(core.select("page_id", F.lit(least).cast("bigint").alias("component")))
+    for way in ways:
+        way.unpersist()
+    work.clear()
 
     def within(edges_now: DataFrame, pages: DataFrame) -> DataFrame:
         return (edges_now.join(pages.select(F.col("page_id").alias("src")), on="src", how="left_semi")

@@ -317,3 +317,21 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     found = {r.page_id: r.component for r in iterative.connected_components(nodes, edges).collect()}
     assert found == {p: 1 for p in chain} | {70: 70, 71: 70, 72: 72, 73: 73}
     assert len(written) < 30
+
+
+def test_links_of_the_core_are_never_written_again(spark, monkeypatch):
+    """Nine pages that all link to each other hold most links; only those of the pages around them are left to work on."""
+    links, cut = [], iterative.RoundTables.cut
+
+    def watched(self, df):
+        out = cut(self, df)
+        links.append(out.count() if {"src", "dst"} <= set(out.columns) else 0)
+        return out
+
+    monkeypatch.setattr(iterative.RoundTables, "cut", watched)
+    pairs = [(a, b) for a in range(11, 20) for b in range(11, 20)] + [(1, 11), (12, 2), (3, 2), (5, 6), (6, 5)]
+    edges = spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")
+    nodes = spark.createDataFrame([(p,) for p in {p for pair in pairs for p in pair}], "page_id BIGINT")
+    found = dict(map(tuple, iterative.strongly_connected_components(nodes, edges).collect()))
+    assert found == {p: 11 for p in range(11, 20)} | {1: 1, 2: 2, 3: 3, 5: 5, 6: 5}
+    assert sum(links) < 20
