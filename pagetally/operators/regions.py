@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.operators.iterative import RoundTables, reach, undirected
+from pagetally.operators.iterative import RoundTables, both_ways, dealt, hub_component, links_without, reach
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -32,20 +32,26 @@ def _inside(links: DataFrame, pages: DataFrame) -> DataFrame:
     return links.join(part[0], "src").join(part[1], "dst").where("_src = _dst").select("src", "dst", F.col("_src").alias("part"))
 
 
-def largest_strong_component(nodes: DataFrame, edges: DataFrame, tables: RoundTables) -> DataFrame:
+def largest_strong_component(nodes: DataFrame, ways: tuple[DataFrame, DataFrame], tables: RoundTables) -> DataFrame:
     """``page_id`` of the largest set of pages that all reach each other; of equally large ones,
     the set with the smallest page.
 
-    From a well-linked page, follow the links forwards and backwards: pages found both ways are its
-    component, and every other component lies wholly among those found only forwards, only
-    backwards or not at all. These parts are searched in the same way, all at once, but only those
+    From the best linked page, follow the links forwards and backwards (``ways``, see ``both_ways``):
+    pages found both ways are its component. If as many are left, go on with those: from a
+    well-linked page of theirs, every other component lies wholly among the pages found only
+    forwards, only backwards or not at all. These parts are searched in the same way, all at once, but only those
     that could still hold a larger component. On most graphs the first page is in the core and
     little is left after it, so small components are never settled.
     """
-    least = nodes.agg(F.min("page_id")).first()[0]
-    best, size = tables.cut(nodes.where(F.col("page_id") == least).select("page_id")), 1
-    pages = nodes.select("page_id", F.lit(0).cast("bigint").alias("part"))
-    links = edges.select("src", "dst").where("src != dst").distinct().withColumn("part", F.lit(0).cast("bigint"))
+    best = around = hub_component(ways, tables)
+    size, least = best.agg(F.count("*"), F.min("page_id")).first()
+    if size < 2:
+        best = tables.cut(nodes.agg(F.min("page_id").alias("page_id")))
+        size, least = 1, best.first()[0]
+    pages = tables.cut(nodes.select("page_id", F.lit(0).cast("bigint").alias("part")).join(around, "page_id", "left_anti"))
+    if pages.count() < size:
+        return best
+    links = tables.cut(links_without(ways, around).distinct().withColumn("part", F.lit(0).cast("bigint")))
     while True:
         pages, links = _trimmed(pages, links, tables)
         sizes = pages.groupBy("part").agg(F.count("*").alias("size"), F.min("page_id").alias("least"))
@@ -58,10 +64,13 @@ def largest_strong_component(nodes: DataFrame, edges: DataFrame, tables: RoundTa
                    .join(links.groupBy(F.col("dst").alias("page_id")).agg(F.count("*").alias("by")), "page_id", "right"))
         rank = F.struct((F.coalesce("to", F.lit(0)) * F.coalesce("by", F.lit(0))).alias("degree"), -F.col("page_id"))
         pivots = tables.cut(pages.join(degrees.drop("part"), "page_id", "left").groupBy("part").agg(F.max_by("page_id", rank).alias("page_id")))
+        parted = [dealt(way, "src", "part") for way in (links, _reversed(links))]
         ahead, back = (reach(pivots, way, tables, by=("part",)).select("page_id", F.lit(True).alias(name))
-                       for way, name in ((links, "ahead"), (_reversed(links), "back")))
+                       for way, name in zip(parted, ("ahead", "back")))
         split = tables.cut(pages.join(ahead, "page_id", "left").join(back, "page_id", "left").select(
             "page_id", "part", F.coalesce("ahead", F.lit(False)).alias("ahead"), F.coalesce("back", F.lit(False)).alias("back")))
+        for way in parted:
+            way.unpersist()
         found = (split.where("ahead AND back").groupBy("part").agg(F.count("*").alias("size"), F.min("page_id").alias("least"))
                  .orderBy(F.desc("size"), "least").first())
         if (-found["size"], found["least"]) < (-size, least):
@@ -80,13 +89,19 @@ def bow_tie(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     if nodes.isEmpty():
         return spark.createDataFrame([], "page_id BIGINT, region STRING")
     tables, kept = RoundTables(spark, "bow-tie"), RoundTables(spark, "regions")
-    core = largest_strong_component(nodes, edges, tables)
-    links = tables.cut(edges.select("src", "dst").where("src != dst").distinct())
+    ways = both_ways(edges)
+    core = largest_strong_component(nodes, ways, tables)
     known = core.select("page_id", F.lit("core").alias("region"))
-    for way, name in ((_reversed(links), "in"), (links, "out")):
+    for way, name in zip(ways, ("out", "in")):
         known = known.unionByName(reach(core, way, tables).where("hops > 0").select("page_id", F.lit(name).alias("region")))
     known = tables.cut(known)
-    joined = reach(known, undirected(links), tables).where("hops > 0").select("page_id", F.lit("tendril").alias("region"))
+    # Only links of the other pages, in either direction, can lead on from here.
+    others = tables.cut(nodes.select("page_id").join(known, "page_id", "left_anti")).withColumnRenamed("page_id", "src")
+    near = ways[0].join(others, "src", "left_semi").unionByName(ways[1].join(others, "src", "left_semi"))
+    near = tables.cut(_reversed(near))
+    for way in ways:
+        way.unpersist()
+    joined = reach(known, near, tables).where("hops > 0").select("page_id", F.lit("tendril").alias("region"))
     regions = kept.cut(nodes.join(known.unionByName(joined), "page_id", "left")
                        .select("page_id", F.coalesce("region", F.lit("apart")).alias("region")))
     tables.clear()

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
+from pagetally.operators import iterative, regions
 from pagetally.operators.distances import neighbourhood_function
 from pagetally.operators.regions import bow_tie
 
@@ -83,3 +84,21 @@ def test_no_links(spark):
     assert neighbourhood_function(nodes, edges).collect() == []
     assert bow_tie(nodes.limit(0), edges).collect() == []
     assert [tuple(r) for r in bow_tie(nodes, edges).collect()] == [(1, "core")]
+
+
+def test_links_of_the_core_are_never_written_again(spark, monkeypatch):
+    """Nine pages that all link to each other hold most links; only those of the pages around them are left to work on."""
+    links, cut = [], iterative.RoundTables.cut
+
+    def watched(self, df):
+        out = cut(self, df)
+        links.append(out.count() if {"src", "dst"} <= set(out.columns) else 0)
+        return out
+
+    monkeypatch.setattr(iterative.RoundTables, "cut", watched)
+    pairs = [(a, b) for a in range(11, 20) for b in range(11, 20)] + [(1, 11), (12, 2), (3, 2), (5, 6), (6, 5)]
+    edges = spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")
+    nodes = spark.createDataFrame([(p,) for p in {p for pair in pairs for p in pair}], "page_id BIGINT")
+    found = dict(map(tuple, regions.bow_tie(nodes, edges).collect()))
+    assert found == {p: "core" for p in range(11, 20)} | {1: "in", 2: "out", 3: "tendril", 5: "apart", 6: "apart"}
+    assert sum(links) < 20
