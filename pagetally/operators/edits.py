@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longer texts take part only if another text shares a half with them.
-SHORT = 64
+SHORT = 16
 
 
 def _with_half_shared(texts: DataFrame, least: int) -> DataFrame:
@@ -44,13 +44,18 @@ def one_edit_pairs(texts: DataFrame, short: int = SHORT) -> DataFrame:
     """
     named = texts.select("text", F.xxhash64("text").alias("id"))
     taken = named.where(F.length("text") < short).unionByName(_with_half_shared(named, short))
-    place = F.sequence(F.lit(1), F.length("text"))
-    rest = F.transform(place, lambda i: F.xxhash64(F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, F.length("text")))))
-    taken = taken.select("id", F.length("text").alias("n"), rest.alias("rests"))
-    left_out = taken.select("id", "n", F.posexplode("rests").alias("place", "rest"))
-    keys = ["n", "place", "rest"]
-    replaced = left_out.select("id", *keys).join(left_out.select(F.col("id").alias("other"), *keys), keys).where("id < other")
-    inserted = (taken.select("id", F.explode(F.array_distinct("rests")).alias("other"))
+    # One row per character, not an array per text: Spark would work the array out again for every
+    # text as a filter, the long ones without a partner too.
+    letters = taken.select("id", "text", F.length("text").alias("n"), F.explode(F.sequence(F.lit(1), F.length("text"))).alias("place"))
+    before, after = F.substring("text", F.lit(1), F.col("place") - 1), F.substring("text", F.col("place") + 1, F.col("n"))
+    # Within a run of one character, leaving out any of them gives the same text; the last one stands for all.
+    last = F.substring("text", F.col("place"), F.lit(1)) != F.substring("text", F.col("place") + 1, F.lit(1))
+    rest = F.concat(before, after)
+    left_out = letters.select("id", F.xxhash64("n", "place", rest).alias("key"), F.xxhash64(rest).alias("rest"), last.alias("last"))
+    # Spark takes these rows for as few as the texts, so it has to be told not to broadcast them.
+    replaced = (left_out.select("id", "key").hint("merge")
+                .join(left_out.select(F.col("id").alias("other"), "key"), "key").where("id < other"))
+    inserted = (left_out.where("last").select("id", F.col("rest").alias("other"))
                 .join(named.select(F.col("id").alias("other")), "other", "left_semi"))
     pairs = replaced.select("id", "other").unionByName(inserted.select("id", "other"))
     one = named.select("id", F.col("text").alias("x"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from pagetally.operators.edits import one_edit_pairs
 from pagetally.plans import approx, ingest, links, titles
 from pagetally.sources import tables
 
@@ -50,3 +51,10 @@ def test_links_are_counted_before_the_members_are_joined(spark, tables_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # Printed from the last step to the first: the join stands above the counts.
     assert text.index("SortMergeJoin") < text.index("partial_count(1)")
+
+
+def test_texts_without_a_partner_are_not_taken_apart(spark):
+    texts = spark.createDataFrame([("abc",), ("abd",), ("aabd",), ("x" * 3000,)], "text STRING").groupBy("text").count().select("text")
+    pairs = one_edit_pairs(texts)
+    assert "lambda" not in plan_text(pairs)
+    assert sorted(map(tuple, pairs.collect())) == [("aabd", "abd"), ("abc", "abd")]
