@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pagetally.operators.edits import one_edit_pairs
+from pagetally.operators.iterative import count_neighbours, neighbours_by_page
 from pagetally.plans import approx, ingest, links, titles
 from pagetally.sources import tables
 
@@ -58,3 +59,19 @@ def test_texts_without_a_partner_are_not_taken_apart(spark):
     pairs = one_edit_pairs(texts)
     assert "lambda" not in plan_text(pairs)
     assert sorted(map(tuple, pairs.collect())) == [("aabd", "abd"), ("abc", "abd")]
+
+
+def test_telling_neighbours_a_value_moves_each_link_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 3), (4, 2)], "src BIGINT, dst BIGINT")
+        links, size = neighbours_by_page(edges)
+        assert size == 6
+        counts = count_neighbours(links, size, spark.createDataFrame([(1, 7), (2, 8), (3, 7), (4, 9)], "page_id BIGINT, value BIGINT"))
+        # Only the counts are exchanged above the links, which stay in place.
+        assert plan_text(counts).split("InMemoryTableScan")[0].count("Exchange") == 1
+        assert sorted(map(tuple, counts.collect())) == [(1, 8, 1), (2, 7, 2), (2, 9, 1), (3, 8, 1), (4, 8, 1)]
+        links.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
